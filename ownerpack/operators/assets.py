@@ -89,3 +89,56 @@ def approx_distinct_assets(refs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFram
     return (refs.groupBy("user_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("file_name", lg_k))
                  .cast("double").alias("n_files")))
+
+
+# Reference SQL (DuckDB). The link pattern is the same regular expression.
+
+def links_cte() -> str:
+    """Selected users' link occurrences (``refs``) and (user, name) pairs (``pairs``)."""
+    from ownerpack.config import ASSET_URL_PREFIX as prefix
+    from ownerpack.functions.links import link_pattern
+    from ownerpack.operators.counts import SELECTED_USERS_CTE
+    from ownerpack.operators.items import EXPORT_ITEMS_CTE
+    pattern = link_pattern(prefix).replace("'", "''")
+    return ("WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + f""",
+refs AS (
+    SELECT user_id, url, substr(url, {len(prefix) + 1}) AS file_name
+    FROM (SELECT user_id,
+                 unnest(regexp_extract_all(
+                     concat_ws(' ', context, item_id, item_title, item_doc,
+                               explanation_doc, array_to_string(tags, ' ')),
+                     '{pattern}')) AS url
+          FROM items)
+),
+pairs AS (
+    SELECT user_id, file_name, COUNT(*)::BIGINT AS n_links FROM refs
+    GROUP BY user_id, file_name
+)""")
+
+
+ASSET_REFERENCES_SQL = links_cte() + "\nSELECT user_id, url, file_name FROM refs\n"
+
+DISTINCT_ASSETS_SQL = links_cte() + "\nSELECT user_id, file_name, n_links FROM pairs\n"
+
+RESOLVED_ASSETS_SQL = links_cte() + """
+SELECT p.user_id, p.file_name, a.content, octet_length(a.content)::BIGINT AS n_bytes
+FROM pairs p JOIN assets a ON a.file_name = p.file_name
+"""
+
+MISSING_ASSETS_SQL = links_cte() + """
+SELECT p.user_id, s.username, p.file_name
+FROM pairs p JOIN selected s ON s.id = p.user_id
+WHERE p.file_name NOT IN (SELECT file_name FROM assets)
+"""
+
+UNREFERENCED_ASSETS_SQL = links_cte() + """
+SELECT a.file_name, octet_length(a.content)::BIGINT AS n_bytes
+FROM assets a WHERE a.file_name NOT IN (SELECT file_name FROM pairs)
+"""
+
+ASSET_FANOUT_SQL = links_cte() + """
+SELECT a.file_name, COUNT(*)::BIGINT AS n_users,
+       (COUNT(*) * octet_length(a.content))::BIGINT AS copied_bytes
+FROM pairs p JOIN assets a ON a.file_name = p.file_name
+GROUP BY a.file_name, a.content
+"""

@@ -215,3 +215,94 @@ def username_audit(t) -> DataFrame:
     return (sized.select("user_id", "username", "n_same",
                          F.explode(reasons).alias("reason"))
             .select("user_id", "username", "reason", "n_same"))
+
+
+# Reference SQL (DuckDB).
+
+RENDER_TYPE_CENSUS_SQL = """
+SELECT c.renderType AS render_type, COUNT(*)::BIGINT AS n_challenges,
+       COALESCE(SUM(p.n), 0)::BIGINT AS n_placements,
+       CASE WHEN c.renderType IN ('ASSESSMENT', 'LIVE', 'VIDEO') THEN c.renderType END
+           AS counted_as
+FROM challenge c
+LEFT JOIN (SELECT challengeId, COUNT(*) AS n FROM challenge_item GROUP BY 1) p
+       ON p.challengeId = c.id
+GROUP BY c.renderType
+"""
+
+ORPHAN_CONTENT_SQL = """
+WITH pool_rows AS (SELECT poolId AS cid, COUNT(*) AS n FROM item GROUP BY 1),
+challenge_rows AS (SELECT challengeId AS cid, COUNT(*) AS n FROM challenge_item GROUP BY 1),
+tagged AS (
+    SELECT 'pool' AS kind, r.cid, p.id AS found, p.ownerId AS owner,
+           u.id AS uid, r.n
+    FROM pool_rows r LEFT JOIN pool p ON p.id = r.cid LEFT JOIN app_user u ON u.id = p.ownerId
+    UNION ALL
+    SELECT 'challenge', r.cid, c.id, c.ownerId, u.id, r.n
+    FROM challenge_rows r LEFT JOIN challenge c ON c.id = r.cid
+    LEFT JOIN app_user u ON u.id = c.ownerId
+)
+SELECT kind, cid AS container_id,
+       CASE WHEN found IS NULL THEN 'no_container' ELSE 'no_owner' END AS reason,
+       CASE WHEN found IS NULL THEN NULL ELSE owner END AS owner_id,
+       n::BIGINT AS n_rows
+FROM tagged WHERE found IS NULL OR uid IS NULL
+"""
+
+DRAFTLESS_ITEMS_SQL = """
+SELECT i.id AS item_id, i.poolId AS pool_id, i.createdAt AS created_at
+FROM item i
+WHERE NOT EXISTS (SELECT 1 FROM item_revision r WHERE r.draftItemId = i.id)
+"""
+
+MULTI_DRAFT_ITEMS_SQL = """
+SELECT i.id AS item_id, COUNT(*)::BIGINT AS n_drafts, list_sort(list(r.id)) AS revision_ids
+FROM item i JOIN item_revision r ON r.draftItemId = i.id
+GROUP BY i.id HAVING COUNT(*) >= 2
+"""
+
+DANGLING_PLACEMENTS_SQL = """
+SELECT ci.challengeId, ci.itemRevisionId, COUNT(*)::BIGINT AS n_rows,
+       bool_or(c.id IS NOT NULL) AS challenge_exists
+FROM challenge_item ci LEFT JOIN challenge c ON c.id = ci.challengeId
+WHERE ci.itemRevisionId NOT IN (SELECT id FROM item_revision)
+GROUP BY ci.challengeId, ci.itemRevisionId
+"""
+
+TAG_NAME_USAGE_SQL = """
+WITH per_name AS (
+    SELECT normalizedName, COUNT(*)::BIGINT AS n_tags, COUNT(DISTINCT poolId)::BIGINT AS n_pools
+    FROM item_tag GROUP BY normalizedName
+),
+labelled AS (
+    SELECT t.normalizedName, COUNT(DISTINCT m.itemRevisionId)::BIGINT AS n_revisions
+    FROM item_tag_mapping m JOIN item_tag t ON t.id = m.itemTagId
+    WHERE m.itemRevisionId IN (SELECT id FROM item_revision)
+    GROUP BY t.normalizedName
+)
+SELECT p.normalizedName AS tag_name, p.n_tags, p.n_pools,
+       COALESCE(l.n_revisions, 0)::BIGINT AS n_revisions
+FROM per_name p LEFT JOIN labelled l ON l.normalizedName IS NOT DISTINCT FROM p.normalizedName
+"""
+
+USERNAME_AUDIT_SQL = """
+WITH groups AS (
+    SELECT lower(username) AS l, COUNT(*) AS n FROM app_user
+    WHERE username IS NOT NULL GROUP BY 1
+),
+sized AS (
+    SELECT u.id AS user_id, u.username, COALESCE(g.n, 1)::BIGINT AS n_same
+    FROM app_user u LEFT JOIN groups g ON g.l = lower(u.username)
+),
+reasons AS (
+    SELECT user_id, username, 'bad_name' AS reason, n_same FROM sized
+    WHERE username IS NULL OR username IN ('', '.', '..')
+       OR contains(username, '/') OR contains(username, '\\')
+    UNION ALL
+    SELECT user_id, username, 'name_clash', n_same FROM sized WHERE n_same > 1
+    UNION ALL
+    SELECT user_id, username, 'padded', n_same FROM sized
+    WHERE regexp_matches(username, '^\\s|\\s$')
+)
+SELECT user_id, username, reason, n_same FROM reasons
+"""

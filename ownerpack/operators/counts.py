@@ -201,3 +201,94 @@ def selected_counts(t, more_than: int = SELECTION_THRESHOLD,
 def selected_user_ids(t, more_than: int = SELECTION_THRESHOLD) -> DataFrame:
     """Ids of the selected users, one row per ``app_user`` row."""
     return selected_counts(t, more_than).select("id")
+
+
+# Reference SQL (DuckDB, over the snapshot tables as views), stating what the
+# jobs above return; tests compare the jobs with it.
+
+RECENT_SQL_PREDICATE = "createdAt > TIMESTAMPTZ '2023-10-01 00:00:00+00'"
+
+POOL_ITEM_COUNTS_SQL = """
+SELECT p.ownerId, COUNT(*)::BIGINT AS pool_items
+FROM item i JOIN pool p ON i.poolId = p.id
+GROUP BY p.ownerId
+"""
+
+CHALLENGE_TYPE_COUNTS_SQL = """
+SELECT c.ownerId, c.renderType, COUNT(*)::BIGINT AS n
+FROM challenge_item ci JOIN challenge c ON ci.challengeId = c.id
+GROUP BY c.ownerId, c.renderType
+"""
+
+CHALLENGE_COUNT_PIVOT_SQL = """
+SELECT c.ownerId,
+       COUNT(*) FILTER (WHERE c.renderType = 'ASSESSMENT')::BIGINT AS assessment_items,
+       COUNT(*) FILTER (WHERE c.renderType = 'VIDEO')::BIGINT AS video_items,
+       COUNT(*) FILTER (WHERE c.renderType = 'LIVE')::BIGINT AS live_items,
+       COUNT(*)::BIGINT AS challenge_items
+FROM challenge_item ci JOIN challenge c ON ci.challengeId = c.id
+GROUP BY c.ownerId
+"""
+
+# Per owner id: lifetime counts by kind and recent counts, users or not.
+CONTENT_BY_OWNER_CTE = f"""
+content AS (
+    SELECT p.ownerId AS id, COUNT(*) AS pool_items, 0 AS challenge_items,
+           0 AS assessment_items, 0 AS live_items, 0 AS video_items,
+           COUNT(*) FILTER (WHERE i.{RECENT_SQL_PREDICATE}) AS recent_pool,
+           0 AS recent_challenge
+    FROM item i JOIN pool p ON i.poolId = p.id GROUP BY p.ownerId
+    UNION ALL
+    SELECT c.ownerId, 0, COUNT(*),
+           COUNT(*) FILTER (WHERE c.renderType = 'ASSESSMENT'),
+           COUNT(*) FILTER (WHERE c.renderType = 'LIVE'),
+           COUNT(*) FILTER (WHERE c.renderType = 'VIDEO'),
+           0, COUNT(*) FILTER (WHERE ci.{RECENT_SQL_PREDICATE})
+    FROM challenge_item ci JOIN challenge c ON ci.challengeId = c.id GROUP BY c.ownerId
+),
+per_owner AS (
+    SELECT id, SUM(pool_items)::BIGINT AS pool_items,
+           SUM(challenge_items)::BIGINT AS challenge_items,
+           SUM(assessment_items)::BIGINT AS assessment_items,
+           SUM(live_items)::BIGINT AS live_items, SUM(video_items)::BIGINT AS video_items,
+           SUM(recent_pool)::BIGINT AS recent_pool,
+           SUM(recent_challenge)::BIGINT AS recent_challenge,
+           (SUM(pool_items) + SUM(challenge_items))::BIGINT AS num_items
+    FROM content GROUP BY id
+)"""
+
+# The users selected for export (more than 10 items), with their counts.
+SELECTED_USERS_CTE = CONTENT_BY_OWNER_CTE + """,
+selected AS (
+    SELECT u.id, u.username, u.email, u.googleEmail, o.pool_items, o.challenge_items,
+           o.assessment_items, o.live_items, o.video_items,
+           (o.recent_pool + o.recent_challenge)::BIGINT AS recent_items, o.num_items
+    FROM app_user u JOIN per_owner o ON u.id = o.id
+    WHERE o.num_items > 10
+)"""
+
+OWNER_ITEM_COUNTS_SQL = "WITH " + CONTENT_BY_OWNER_CTE + """
+SELECT u.id,
+       COALESCE(o.pool_items, 0)::BIGINT AS pool_items,
+       COALESCE(o.challenge_items, 0)::BIGINT AS challenge_items,
+       COALESCE(o.assessment_items, 0)::BIGINT AS assessment_items,
+       COALESCE(o.live_items, 0)::BIGINT AS live_items,
+       COALESCE(o.video_items, 0)::BIGINT AS video_items,
+       COALESCE(o.num_items, 0)::BIGINT AS num_items
+FROM app_user u LEFT JOIN per_owner o ON u.id = o.id
+"""
+
+# Users with content, as a stream of items and placements keeps them.
+OWNER_COUNTS_WITH_CONTENT_SQL = "WITH " + CONTENT_BY_OWNER_CTE + """
+SELECT u.id, o.pool_items, o.challenge_items, o.assessment_items, o.live_items,
+       o.video_items, o.num_items
+FROM app_user u JOIN per_owner o ON u.id = o.id
+WHERE o.num_items >= 1
+"""
+
+RECENT_ITEM_COUNTS_SQL = "WITH " + CONTENT_BY_OWNER_CTE + """
+SELECT u.id, o.recent_pool AS pool_items, o.recent_challenge AS challenge_items,
+       (o.recent_pool + o.recent_challenge)::BIGINT AS num_items
+FROM app_user u JOIN per_owner o ON u.id = o.id
+WHERE o.recent_pool + o.recent_challenge >= 1
+"""

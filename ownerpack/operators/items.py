@@ -24,6 +24,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownerpack.operators.counts import SELECTED_USERS_CTE
+
 ITEM_COLUMNS = ("user_id", "context", "item_id", "item_title", "item_doc",
                 "explanation_doc")
 CHALLENGE_SOURCE = "challenge"
@@ -182,3 +184,78 @@ def pool_tags(t, limit: int = 10) -> DataFrame:
             .groupBy("poolId").agg(_names_list().alias("tags"))
             .select(F.col("poolId").alias("id"), "tags")
             .limit(limit))
+
+
+# Reference SQL (DuckDB). Tag lists are sorted with NULLs last, as the jobs
+# sort them.
+
+REVISION_TAG_LISTS_CTE = """
+tag_lists AS (
+    SELECT m.itemRevisionId AS id,
+           list_sort(list(t.normalizedName), 'ASC', 'NULLS LAST') AS tags
+    FROM item_tag_mapping m JOIN item_tag t ON m.itemTagId = t.id
+    GROUP BY m.itemRevisionId
+)"""
+
+CHALLENGE_ITEMS_SQL = """
+SELECT u.id AS user_id, c.title AS context, r.id AS item_id, r.title AS item_title,
+       r.itemDoc AS item_doc, r.explanationDoc AS explanation_doc
+FROM app_user u JOIN challenge c ON c.ownerId = u.id
+JOIN challenge_item ci ON ci.challengeId = c.id
+JOIN item_revision r ON r.id = ci.itemRevisionId
+"""
+
+POOL_ITEMS_SQL = """
+SELECT u.id AS user_id, p.title AS context, r.id AS item_id, r.title AS item_title,
+       r.itemDoc AS item_doc, r.explanationDoc AS explanation_doc
+FROM app_user u JOIN pool p ON p.ownerId = u.id
+JOIN item i ON i.poolId = p.id
+JOIN item_revision r ON r.draftItemId = i.id
+"""
+
+
+def _items_cte(users: str) -> str:
+    """Tagged items of the users in relation ``users(id)``, both paths."""
+    return REVISION_TAG_LISTS_CTE + f""",
+items AS (
+    SELECT u.id AS user_id, c.title AS context, r.id AS item_id, r.title AS item_title,
+           r.itemDoc AS item_doc, r.explanationDoc AS explanation_doc, tl.tags,
+           'challenge' AS source
+    FROM {users} u JOIN challenge c ON c.ownerId = u.id
+    JOIN challenge_item ci ON ci.challengeId = c.id
+    JOIN item_revision r ON r.id = ci.itemRevisionId
+    LEFT JOIN tag_lists tl ON tl.id = r.id
+    UNION ALL
+    SELECT u.id, p.title, r.id, r.title, r.itemDoc, r.explanationDoc, tl.tags, 'pool'
+    FROM {users} u JOIN pool p ON p.ownerId = u.id
+    JOIN item i ON i.poolId = p.id
+    JOIN item_revision r ON r.draftItemId = i.id
+    LEFT JOIN tag_lists tl ON tl.id = r.id
+)"""
+
+
+USER_ITEMS_SQL = "WITH " + _items_cte("app_user") + """
+SELECT user_id, context, item_id, item_title, item_doc, explanation_doc, tags, source
+FROM items
+"""
+
+# Tagged items of the selected users, as the export writes them.
+EXPORT_ITEMS_CTE = _items_cte("selected")
+
+OWNER_ITEMS_OF_CHALLENGE_OWNERS_SQL = (
+    "WITH owners AS (SELECT DISTINCT u.id FROM app_user u "
+    "JOIN challenge c ON c.ownerId = u.id), "
+    + _items_cte("owners") + """
+SELECT user_id, context, item_id, item_title, item_doc, explanation_doc, tags, source
+FROM items
+""")
+
+REVISION_TAGS_SQL = "WITH " + REVISION_TAG_LISTS_CTE + """
+SELECT tl.id AS item_id, tl.tags
+FROM tag_lists tl WHERE tl.id IN (SELECT id FROM item_revision)
+"""
+
+EXPORT_ITEMS_SQL = "WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + """
+SELECT user_id, context, item_id, item_title, item_doc, explanation_doc, tags
+FROM items
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerpack.config import RECENT_CUTOFF, SELECTION_THRESHOLD
+from ownerpack.operators import counts
 from ownerpack.operators.counts import selected_counts
 from ownerpack.operators.ranking import with_positions
 
@@ -48,3 +49,29 @@ def recent_users_by_total(t, cutoff=RECENT_CUTOFF) -> DataFrame:
     from ownerpack.operators.counts import recent_item_counts
     counts = recent_item_counts(t, cutoff).select("id", "num_items")
     return with_positions(counts, [F.col("num_items").asc(), F.col("id").asc()])
+
+
+# Reference SQL (DuckDB). Positions break ties by id, as the jobs do.
+
+USER_PROFILES_SQL = "WITH " + counts.SELECTED_USERS_CTE + """
+SELECT id, username, email, googleEmail,
+       struct_pack("all" := num_items, poolItems := pool_items,
+                   challengeItems := challenge_items, assessmentItems := assessment_items,
+                   liveItems := live_items, videoItems := video_items) AS itemCounts,
+       recent_items AS recentItemCount
+FROM selected
+"""
+
+USERS_BY_TOTAL_SQL = "WITH " + counts.SELECTED_USERS_CTE + """
+SELECT (ROW_NUMBER() OVER (ORDER BY num_items DESC, id))::BIGINT AS position,
+       id, num_items
+FROM selected
+"""
+
+RECENT_USERS_BY_TOTAL_SQL = "WITH " + counts.CONTENT_BY_OWNER_CTE + """
+SELECT (ROW_NUMBER() OVER (ORDER BY o.recent_pool + o.recent_challenge, u.id))::BIGINT
+           AS position,
+       u.id, (o.recent_pool + o.recent_challenge)::BIGINT AS num_items
+FROM app_user u JOIN per_owner o ON u.id = o.id
+WHERE o.recent_pool + o.recent_challenge >= 1
+"""

@@ -30,8 +30,9 @@ from ownerpack.functions.json import items_json, metadata_json
 from ownerpack.operators import assets as A
 from ownerpack.operators.audit import (BAD_NAME, NAME_CLASH, REPEATED_ID, TOO_LARGE,
                                        clash_sizes, is_bad_name)
-from ownerpack.operators.counts import selected_counts
-from ownerpack.operators.items import user_items
+from ownerpack.operators.assets import links_cte
+from ownerpack.operators.counts import SELECTED_USERS_CTE, selected_counts
+from ownerpack.operators.items import EXPORT_ITEMS_CTE, user_items
 from ownerpack.operators.profiles import profile_record
 from ownerpack.plans import sinks
 from ownerpack.session import reliable_checkpoint
@@ -261,3 +262,71 @@ def export_rerun(spark: SparkSession, plan: ExportPlan, out: str) -> DataFrame:
     """
     export_bundles(spark, plan, out)
     return sinks.list_bundle_files(spark, out)
+
+
+
+# Reference SQL (DuckDB).
+
+EXPORT_COUNT_GAP_SQL = "WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + """
+SELECT s.id AS user_id, s.num_items AS counted,
+       COUNT(i.user_id)::BIGINT AS exported,
+       (s.num_items - COUNT(i.user_id))::BIGINT AS gap
+FROM selected s LEFT JOIN items i ON i.user_id = s.id
+GROUP BY s.id, s.num_items
+"""
+
+EMPTY_BUNDLES_SQL = "WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + """
+SELECT s.id AS user_id, s.username
+FROM selected s WHERE s.id NOT IN (SELECT user_id FROM items)
+"""
+
+# Per selected user: item text bytes and resolved image bytes.
+BUNDLE_SIZES_CTE = links_cte() + """,
+text AS (
+    SELECT user_id, COUNT(*)::BIGINT AS n_items,
+           SUM(COALESCE(strlen(context), 0) + COALESCE(strlen(item_id), 0)
+               + COALESCE(strlen(item_title), 0)
+               + COALESCE(strlen(item_doc), 0)
+               + COALESCE(strlen(explanation_doc), 0)
+               + COALESCE(list_sum(list_transform(tags,
+                     lambda x: COALESCE(strlen(x), 0))), 0))::BIGINT AS text_bytes
+    FROM items GROUP BY user_id
+),
+images AS (
+    SELECT p.user_id, COUNT(*)::BIGINT AS n_images,
+           SUM(octet_length(a.content))::BIGINT AS image_bytes
+    FROM pairs p JOIN assets a ON a.file_name = p.file_name GROUP BY p.user_id
+),
+sizes AS (
+    SELECT s.id AS user_id, COALESCE(t.n_items, 0)::BIGINT AS n_items,
+           COALESCE(t.text_bytes, 0)::BIGINT AS text_bytes,
+           COALESCE(i.n_images, 0)::BIGINT AS n_images,
+           COALESCE(i.image_bytes, 0)::BIGINT AS image_bytes,
+           COALESCE(t.text_bytes, 0) + COALESCE(i.image_bytes, 0) > 2000000000 AS too_large
+    FROM selected s LEFT JOIN text t ON t.user_id = s.id LEFT JOIN images i ON i.user_id = s.id
+)"""
+
+BUNDLE_SIZE_CHECK_SQL = BUNDLE_SIZES_CTE + """
+SELECT user_id, n_items, text_bytes, n_images, image_bytes, too_large FROM sizes
+"""
+
+EXPORT_PREFLIGHT_SQL = BUNDLE_SIZES_CTE + """,
+clash AS (
+    SELECT lower(username) AS l FROM selected WHERE username IS NOT NULL
+    GROUP BY 1 HAVING COUNT(*) > 1
+),
+problems AS (
+    SELECT id AS user_id, username, 'bad_name' AS reason FROM selected
+    WHERE username IS NULL OR username IN ('', '.', '..')
+       OR contains(username, '/') OR contains(username, '\\')
+    UNION ALL
+    SELECT id, username, 'name_clash' FROM selected WHERE lower(username) IN (SELECT l FROM clash)
+    UNION ALL
+    SELECT id, username, 'repeated_id' FROM selected
+    WHERE id IN (SELECT id FROM app_user GROUP BY id HAVING COUNT(*) > 1)
+    UNION ALL
+    SELECT s.id, s.username, 'too_large' FROM selected s JOIN sizes z ON z.user_id = s.id
+    WHERE z.too_large
+)
+SELECT DISTINCT user_id, username, reason FROM problems
+"""

@@ -92,3 +92,10 @@ def image_folder(spark: SparkSession, folder: str) -> DataFrame:
         return regular
     names = spark.createDataFrame([(n,) for n in skipped], "file_name string")
     return regular.unionByName(read_named_files(names, folder))
+
+
+# Reference SQL (DuckDB).
+
+ASSET_SCAN_SQL = """
+SELECT file_name, content, octet_length(content)::BIGINT AS n_bytes FROM assets
+"""

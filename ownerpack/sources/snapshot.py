@@ -119,3 +119,12 @@ def snapshot_load(spark: SparkSession, root: str,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): the same counts over the tables registered as views.
+
+SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name})::BIGINT AS n_rows, "
+    f"(SELECT COUNT(*) FROM information_schema.columns WHERE table_name = '{name}')::INT "
+    f"AS n_columns"
+    for name in TABLES)
