@@ -43,14 +43,22 @@ def items_json(users: DataFrame, items: DataFrame, user_key: str = "id") -> Data
 
     Challenge items come before pool items (``source_rank``); within each
     group items are ordered by context and revision id so that output does
-    not depend on partitioning. A user with no items gets ``[]``. Items are
-    serialised row by row before the grouping, so the per-user aggregation
-    only moves finished strings.
+    not depend on partitioning. A user with no items gets ``[]``.
     """
-    per_item = items.select(
+    return collect_items_json(users, items.withColumn("json", item_json()), user_key)
+
+
+def collect_items_json(users: DataFrame, serialised: DataFrame,
+                       user_key: str = "id") -> DataFrame:
+    """Join each user's serialised items (column ``json``) into one array.
+
+    Items are serialised row by row before the grouping, so the per-user
+    aggregation only moves finished strings.
+    """
+    per_item = serialised.select(
         "user_id",
         F.struct(F.col("source_rank").alias("r"), F.col("context").alias("c"),
-                 F.col("item_id").alias("i"), item_json().alias("j")).alias("e"))
+                 F.col("item_id").alias("i"), F.col("json").alias("j")).alias("e"))
     grouped = (per_item.groupBy("user_id")
                .agg(F.array_sort(F.collect_list("e")).alias("es"))
                .select("user_id",

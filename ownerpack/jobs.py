@@ -26,7 +26,8 @@ ITEM_OUT = ("user_id", "context", "item_id", "item_title", "item_doc",
 
 
 def load(spark: SparkSession, root: str, layout: str = FLAT_LAYOUT):
-    return snapshot_catalog(spark, root, layout=layout)
+    """The snapshot under ``root``; each table is read when a job first uses it."""
+    return snapshot_catalog(spark, root, layout=layout, register=False, lazy=True)
 
 
 def plan_for(spark: SparkSession, root: str, more_than: int = SELECTION_THRESHOLD,

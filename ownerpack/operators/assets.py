@@ -28,6 +28,12 @@ def asset_references(items: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFr
             .withColumn("file_name", file_name_of(F.col("url"), prefix)))
 
 
+def references_from_links(rows: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFrame:
+    """Link occurrences from rows that already hold their links (column ``urls``)."""
+    return (rows.select("user_id", F.explode("urls").alias("url"))
+            .withColumn("file_name", file_name_of(F.col("url"), prefix)))
+
+
 def distinct_assets(refs: DataFrame) -> DataFrame:
     """One row per (user, file name) with the number of link occurrences.
 

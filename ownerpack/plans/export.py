@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ownerpack.config import (ASSET_URL_PREFIX, MAX_BUNDLE_BYTES, RECENT_CUTOFF,
                               SELECTION_THRESHOLD, ZIP_LEVEL)
-from ownerpack.functions.json import items_json, metadata_json
+from ownerpack.functions.json import collect_items_json, item_json, metadata_json
+from ownerpack.functions.links import item_search_text, links_in
 from ownerpack.operators import assets as A
 from ownerpack.operators.audit import (BAD_NAME, NAME_CLASH, REPEATED_ID, TOO_LARGE,
                                        clash_sizes, is_bad_name)
@@ -38,6 +39,20 @@ from ownerpack.plans import sinks
 from ownerpack.session import reliable_checkpoint
 
 
+def item_facts(items: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFrame:
+    """What the export needs from each item row, computed in one pass.
+
+    Per exported item: its owner, ordering keys, its JSON text, its text
+    size in bytes and the links it holds. The bundle files, the size check
+    and the image references are all derived from this one table.
+    """
+    return items.select(
+        "user_id", "source_rank", "context", "item_id",
+        item_json().alias("json"),
+        _text_bytes().alias("text_bytes"),
+        links_in(item_search_text(), prefix).alias("urls"))
+
+
 @dataclass
 class ExportPlan:
     """The lazily built DataFrames of one export over a snapshot ``t``.
@@ -52,6 +67,7 @@ class ExportPlan:
     prefix: str = ASSET_URL_PREFIX
     assets: DataFrame | None = None
     counts: DataFrame = field(init=False)
+    _facts: DataFrame | None = field(init=False, default=None)
 
     def __post_init__(self):
         if self.assets is None:
@@ -61,12 +77,21 @@ class ExportPlan:
     def restrict(self, user_ids: DataFrame) -> "ExportPlan":
         """The same plan over a subset of the selected users (``user_ids.id``)."""
         plan = ExportPlan(self.t, self.more_than, self.cutoff, self.prefix, self.assets)
-        plan.counts = self.counts.join(user_ids.select("id"), "id", "left_semi")
+        ids = user_ids.select("id")
+        plan.counts = self.counts.join(ids, "id", "left_semi")
+        if self._facts is not None:
+            plan._facts = self._facts.join(ids.withColumnRenamed("id", "user_id"),
+                                           "user_id", "left_semi")
         return plan
 
     def materialise(self) -> "ExportPlan":
-        """Cut the selection's lineage: later jobs reuse it instead of recomputing."""
+        """Cut lineage after the selection and after the item joins.
+
+        Every later step reads these two checkpoints instead of joining the
+        item and placement tables again.
+        """
         self.counts = reliable_checkpoint(self.counts)
+        self._facts = reliable_checkpoint(item_facts(self.items, self.prefix))
         return self
 
     @property
@@ -81,9 +106,15 @@ class ExportPlan:
     def items(self) -> DataFrame:
         return user_items(self.t, self.counts.select("id"))
 
+    @property
+    def facts(self) -> DataFrame:
+        if self._facts is None:
+            return item_facts(self.items, self.prefix)
+        return self._facts
+
     @property
     def references(self) -> DataFrame:
-        return A.asset_references(self.items, self.prefix)
+        return A.references_from_links(self.facts, self.prefix)
 
     @property
     def distinct_assets(self) -> DataFrame:
@@ -99,7 +130,7 @@ class ExportPlan:
 
     @property
     def items_json(self) -> DataFrame:
-        return items_json(self.counts, self.items)
+        return collect_items_json(self.counts, self.facts)
 
     @property
     def metadata_json(self) -> DataFrame:
@@ -139,9 +170,8 @@ def bundle_size_check(plan: ExportPlan, limit: int = MAX_BUNDLE_BYTES) -> DataFr
 
     Sizes are sums computed map-side; no item text or image is grouped.
     """
-    text = (plan.items.select("user_id", _text_bytes().alias("b"))
-            .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_items"),
-                                    F.sum("b").alias("text_bytes")))
+    text = (plan.facts.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_items"), F.sum("text_bytes").alias("text_bytes")))
     sizes = plan.assets.select("file_name", F.length("content").cast("long").alias("size"))
     images = (plan.distinct_assets.select("user_id", "file_name").join(sizes, "file_name")
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_images"),

@@ -49,17 +49,25 @@ class Snapshot(Mapping[str, DataFrame]):
     """The snapshot tables, by short name, each a lazy DataFrame.
 
     Indexing and attribute access both work: ``t["item"]`` and ``t.item``.
+    A table may be given as a DataFrame or as a function that reads it; the
+    function runs on first access, so a job touches only the tables it uses.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, object]):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        value = self._tables[name]
+        if callable(value):
+            value = value()
+            self._tables[name] = value
+        return value
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         try:
-            return self._tables[name]
+            return self[name]
         except KeyError as exc:
             raise AttributeError(name) from exc
 
@@ -80,21 +88,28 @@ def snapshot_catalog(spark: SparkSession, root: str,
                      tables: Iterable[str] = TABLES,
                      layout: str = FLAT_LAYOUT,
                      register: bool = True,
-                     check: bool = True) -> Snapshot:
+                     check: bool = True,
+                     lazy: bool = False) -> Snapshot:
     """Read each table, check the columns the export needs, and register it.
 
     Each table becomes a temp view under its short name, replacing any earlier
-    view of that name, so SQL over the snapshot sees the latest read.
+    view of that name, so SQL over the snapshot sees the latest read. With
+    ``lazy``, nothing is read or registered until a table is first used.
     """
-    loaded = {}
-    for table in tables:
-        df = snapshot_scan(spark, root, table, layout)
-        if check:
-            check_columns(table, df)
-        if register:
-            df.createOrReplaceTempView(table)
-        loaded[table] = df
-    return Snapshot(loaded)
+    def reader(table):
+        def read():
+            df = snapshot_scan(spark, root, table, layout)
+            if check:
+                check_columns(table, df)
+            if register:
+                df.createOrReplaceTempView(table)
+            return df
+        return read
+
+    readers = {table: reader(table) for table in tables}
+    if lazy:
+        return Snapshot(readers)
+    return Snapshot({table: read() for table, read in readers.items()})
 
 
 def snapshot_load(spark: SparkSession, root: str,
