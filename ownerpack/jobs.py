@@ -16,7 +16,7 @@ from ownerpack.operators import assets as A
 from ownerpack.operators import audit, counts, items, profiles
 from ownerpack.plans import export as X
 from ownerpack.plans import sinks
-from ownerpack.session import shared_scratch
+from ownerpack.session import reliable_checkpoint, shared_scratch
 from ownerpack.sources import assets as S
 from ownerpack.sources.snapshot import FLAT_LAYOUT, snapshot_catalog
 from ownerpack.sources.snapshot import snapshot_load as _snapshot_load
@@ -33,7 +33,13 @@ def load(spark: SparkSession, root: str, layout: str = FLAT_LAYOUT):
 def plan_for(spark: SparkSession, root: str, more_than: int = SELECTION_THRESHOLD,
              cutoff=RECENT_CUTOFF, prefix: str = ASSET_URL_PREFIX,
              layout: str = FLAT_LAYOUT) -> X.ExportPlan:
-    return X.ExportPlan(load(spark, root, layout), more_than, cutoff, prefix)
+    """The export plan over ``root`` with the selection computed once."""
+    plan = X.ExportPlan(load(spark, root, layout), more_than, cutoff, prefix)
+    return plan.materialise_selection()
+
+
+def _selected(t, more_than):
+    return reliable_checkpoint(counts.selected_counts(t, more_than))
 
 
 # Sources ---------------------------------------------------------------
@@ -175,12 +181,12 @@ def orphan_content(spark, root) -> DataFrame:
 
 def export_count_gap(spark, root, more_than=SELECTION_THRESHOLD) -> DataFrame:
     t = load(spark, root)
-    return audit.export_count_gap(t, counts.selected_counts(t, more_than))
+    return audit.export_count_gap(t, _selected(t, more_than))
 
 
 def empty_bundles(spark, root, more_than=SELECTION_THRESHOLD) -> DataFrame:
     t = load(spark, root)
-    return audit.empty_bundles(t, counts.selected_counts(t, more_than))
+    return audit.empty_bundles(t, _selected(t, more_than))
 
 
 def draftless_items(spark, root) -> DataFrame:

@@ -140,21 +140,46 @@ def pool_items(t, owners=None, revisions: DataFrame | None = None) -> DataFrame:
             .select(*ITEM_COLUMNS, *extra))
 
 
+def _challenge_keys(t, users: DataFrame) -> DataFrame:
+    owned = (t["challenge"].select(F.col("id").alias("challengeId"), "ownerId",
+                                   F.col("title").alias("context"))
+             .join(users, F.col("ownerId") == F.col("user_id")).drop("ownerId"))
+    return (t["challenge_item"].select("challengeId", "itemRevisionId")
+            .join(owned, "challengeId")
+            .select("user_id", "context", F.col("itemRevisionId").alias("item_id"),
+                    F.lit(CHALLENGE_SOURCE).alias("source"), F.lit(0).alias("source_rank")))
+
+
+def _pool_keys(t, users: DataFrame) -> DataFrame:
+    owned = (t["pool"].select(F.col("id").alias("poolId"), "ownerId",
+                              F.col("title").alias("context"))
+             .join(users, F.col("ownerId") == F.col("user_id")).drop("ownerId"))
+    drafts = (t["item_revision"].where(F.col("draftItemId").isNotNull())
+              .select(F.col("id").alias("item_id"), "draftItemId"))
+    return (t["item"].select(F.col("id").alias("draftItemId"), "poolId")
+            .join(owned, "poolId")
+            .join(drafts, "draftItemId")
+            .select("user_id", "context", "item_id",
+                    F.lit(POOL_SOURCE).alias("source"), F.lit(1).alias("source_rank")))
+
+
 def user_items(t, owners=None) -> DataFrame:
     """Tagged items of the given users (all users by default), both paths.
 
     Challenge items and pool items are concatenated with repeats kept;
     ``source`` tells the path and ``source_rank`` (0 for challenges, 1 for
     pools) is the order the export writes them in.
+
+    Both paths are first resolved on ids alone (the pool path reads only the
+    revision's id and draft id), and the revision text and tags are joined
+    once, to the union: the documents, the widest columns of the snapshot,
+    cross one shuffle.
     """
-    revisions = tagged_revisions(t)
-    from_challenges = (challenge_items(t, owners, revisions)
-                       .withColumn("source", F.lit(CHALLENGE_SOURCE))
-                       .withColumn("source_rank", F.lit(0)))
-    from_pools = (pool_items(t, owners, revisions)
-                  .withColumn("source", F.lit(POOL_SOURCE))
-                  .withColumn("source_rank", F.lit(1)))
-    return from_challenges.unionByName(from_pools)
+    users = _users(t, owners)
+    keys = _challenge_keys(t, users).unionByName(_pool_keys(t, users))
+    revisions = tagged_revisions(t).drop("draftItemId")
+    return (keys.join(revisions, "item_id")
+            .select(*ITEM_COLUMNS, "tags", "source", "source_rank"))
 
 
 def item_record(items: DataFrame) -> DataFrame:

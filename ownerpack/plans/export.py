@@ -68,6 +68,7 @@ class ExportPlan:
     assets: DataFrame | None = None
     counts: DataFrame = field(init=False)
     _facts: DataFrame | None = field(init=False, default=None)
+    _selection_stored: bool = field(init=False, default=False)
 
     def __post_init__(self):
         if self.assets is None:
@@ -84,13 +85,24 @@ class ExportPlan:
                                            "user_id", "left_semi")
         return plan
 
+    def materialise_selection(self) -> "ExportPlan":
+        """Compute the selected users once; every later join reads the result.
+
+        Without this, each path that restricts to the selected users would
+        aggregate the item and placement tables again.
+        """
+        if not self._selection_stored:
+            self.counts = reliable_checkpoint(self.counts)
+            self._selection_stored = True
+        return self
+
     def materialise(self) -> "ExportPlan":
         """Cut lineage after the selection and after the item joins.
 
         Every later step reads these two checkpoints instead of joining the
         item and placement tables again.
         """
-        self.counts = reliable_checkpoint(self.counts)
+        self.materialise_selection()
         self._facts = reliable_checkpoint(item_facts(self.items, self.prefix))
         return self
 
