@@ -143,6 +143,12 @@ def missing_assets(spark, root) -> DataFrame:
     return plan_for(spark, root).missing_assets
 
 
+def missing_asset_sources(spark, root) -> DataFrame:
+    """Per selected user and missing image, the exported items that link it."""
+    plan = plan_for(spark, root)
+    return A.missing_asset_sources(plan.facts, plan.assets, plan.prefix)
+
+
 def unreferenced_assets(spark, root) -> DataFrame:
     plan = plan_for(spark, root)
     return A.unreferenced_assets(plan.distinct_assets, plan.assets)

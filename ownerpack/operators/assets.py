@@ -34,6 +34,22 @@ def references_from_links(rows: DataFrame, prefix: str = ASSET_URL_PREFIX) -> Da
             .withColumn("file_name", file_name_of(F.col("url"), prefix)))
 
 
+def missing_asset_sources(rows: DataFrame, assets: DataFrame,
+                          prefix: str = ASSET_URL_PREFIX) -> DataFrame:
+    """Where each missing image is linked from, so the source text can be fixed.
+
+    ``rows`` are per-item rows with ``user_id``, ``context``, ``item_id`` and
+    their links (``urls``). One row per (user, missing name, context, item)
+    with the number of link occurrences there; an item exported twice counts
+    twice.
+    """
+    refs = (rows.select("user_id", "context", "item_id", F.explode("urls").alias("url"))
+            .withColumn("file_name", file_name_of(F.col("url"), prefix)))
+    return (refs.join(asset_names(assets), "file_name", "left_anti")
+            .groupBy("user_id", "file_name", "context", "item_id")
+            .agg(F.count(F.lit(1)).alias("n_links")))
+
+
 def distinct_assets(refs: DataFrame) -> DataFrame:
     """One row per (user, file name) with the number of link occurrences.
 
@@ -99,8 +115,12 @@ def approx_distinct_assets(refs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFram
 
 # Reference SQL (DuckDB). The link pattern is the same regular expression.
 
-def links_cte() -> str:
-    """Selected users' link occurrences (``refs``) and (user, name) pairs (``pairs``)."""
+def links_cte(keys: str = "") -> str:
+    """Selected users' link occurrences (``refs``) and (user, name) pairs (``pairs``).
+
+    ``keys`` lists extra item columns to keep on each occurrence, e.g.
+    ``"context, item_id, "``.
+    """
     from ownerpack.config import ASSET_URL_PREFIX as prefix
     from ownerpack.functions.links import link_pattern
     from ownerpack.operators.counts import SELECTED_USERS_CTE
@@ -108,8 +128,8 @@ def links_cte() -> str:
     pattern = link_pattern(prefix).replace("'", "''")
     return ("WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + f""",
 refs AS (
-    SELECT user_id, url, substr(url, {len(prefix) + 1}) AS file_name
-    FROM (SELECT user_id,
+    SELECT user_id, {keys}url, substr(url, {len(prefix) + 1}) AS file_name
+    FROM (SELECT user_id, {keys}
                  unnest(regexp_extract_all(
                      concat_ws(' ', context, item_id, item_title, item_doc,
                                explanation_doc, array_to_string(tags, ' ')),
@@ -142,6 +162,12 @@ SELECT a.file_name, octet_length(a.content)::BIGINT AS n_bytes
 FROM assets a WHERE a.file_name NOT IN (SELECT file_name FROM pairs)
 """
 
+MISSING_ASSET_SOURCES_SQL = links_cte("context, item_id, ") + """
+SELECT user_id, file_name, context, item_id, COUNT(*)::BIGINT AS n_links
+FROM refs WHERE file_name NOT IN (SELECT file_name FROM assets)
+GROUP BY user_id, file_name, context, item_id
+"""
+
 ASSET_FANOUT_SQL = links_cte() + """
 SELECT a.file_name, COUNT(*)::BIGINT AS n_users,
        (COUNT(*) * octet_length(a.content))::BIGINT AS copied_bytes

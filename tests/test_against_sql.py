@@ -31,6 +31,7 @@ CASES = {
     "missing_assets": (jobs.missing_assets, assets.MISSING_ASSETS_SQL),
     "unreferenced_assets": (jobs.unreferenced_assets, assets.UNREFERENCED_ASSETS_SQL),
     "asset_fanout": (jobs.asset_fanout, assets.ASSET_FANOUT_SQL),
+    "missing_asset_sources": (jobs.missing_asset_sources, assets.MISSING_ASSET_SOURCES_SQL),
     "render_type_census": (jobs.render_type_census, audit.RENDER_TYPE_CENSUS_SQL),
     "orphan_content": (jobs.orphan_content, audit.ORPHAN_CONTENT_SQL),
     "draftless_items": (jobs.draftless_items, audit.DRAFTLESS_ITEMS_SQL),
