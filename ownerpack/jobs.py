@@ -211,6 +211,10 @@ def tag_name_usage(spark, root) -> DataFrame:
     return audit.tag_name_usage(load(spark, root))
 
 
+def tag_name_variants(spark, root) -> DataFrame:
+    return audit.tag_name_variants(load(spark, root))
+
+
 def username_audit(spark, root) -> DataFrame:
     return audit.username_audit(load(spark, root))
 

@@ -179,6 +179,24 @@ def tag_name_usage(t) -> DataFrame:
                     .alias("n_revisions")))
 
 
+def tag_name_variants(t) -> DataFrame:
+    """Stored tag names that differ only by case or surrounding blanks.
+
+    The export writes tag names as stored, so such variants reach users as
+    different tags. One row per folded name (trimmed, lower case) carried by
+    two or more distinct stored names: the variants sorted, the number of
+    tags carrying them and of pools they were made in. NULL names are left out.
+    """
+    tags = (t["item_tag"].where(F.col("normalizedName").isNotNull())
+            .select("poolId", "normalizedName",
+                    F.lower(F.trim("normalizedName")).alias("folded")))
+    return (tags.groupBy("folded")
+            .agg(F.array_sort(F.collect_set("normalizedName")).alias("variants"),
+                 F.count(F.lit(1)).alias("n_tags"),
+                 F.countDistinct("poolId").alias("n_pools"))
+            .where(F.size("variants") > 1))
+
+
 def is_bad_name(username: Column) -> Column:
     """A name that cannot be a folder or file name of its own."""
     return (username.isNull() | username.isin("", ".", "..")
@@ -285,6 +303,16 @@ SELECT p.normalizedName AS tag_name, p.n_tags, p.n_pools,
 FROM per_name p LEFT JOIN labelled l ON l.normalizedName IS NOT DISTINCT FROM p.normalizedName
 """
 
+TAG_NAME_VARIANTS_SQL = """
+SELECT lower(trim(normalizedName)) AS folded,
+       list_sort(list(DISTINCT normalizedName)) AS variants, COUNT(*)::BIGINT AS n_tags,
+       COUNT(DISTINCT poolId)::BIGINT AS n_pools
+FROM item_tag
+WHERE normalizedName IS NOT NULL
+GROUP BY 1
+HAVING COUNT(DISTINCT normalizedName) > 1
+"""
+
 USERNAME_AUDIT_SQL = """
 WITH groups AS (
     SELECT lower(username) AS l, COUNT(*) AS n FROM app_user

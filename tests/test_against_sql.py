@@ -39,6 +39,7 @@ CASES = {
     "dangling_placements": (jobs.dangling_placements, audit.DANGLING_PLACEMENTS_SQL),
     "tag_name_usage": (jobs.tag_name_usage, audit.TAG_NAME_USAGE_SQL),
     "username_audit": (jobs.username_audit, audit.USERNAME_AUDIT_SQL),
+    "tag_name_variants": (jobs.tag_name_variants, audit.TAG_NAME_VARIANTS_SQL),
     "export_count_gap": (jobs.export_count_gap, export.EXPORT_COUNT_GAP_SQL),
     "empty_bundles": (jobs.empty_bundles, export.EMPTY_BUNDLES_SQL),
     "bundle_size_check": (jobs.bundle_size_check, export.BUNDLE_SIZE_CHECK_SQL),
