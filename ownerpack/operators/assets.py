@@ -113,7 +113,7 @@ def approx_distinct_assets(refs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFram
                  .cast("double").alias("n_files")))
 
 
-# Reference SQL (DuckDB). The link pattern is the same regular expression.
+# Checking SQL (DuckDB). The link pattern is the same regular expression.
 
 def links_cte(keys: str = "") -> str:
     """Selected users' link occurrences (``refs``) and (user, name) pairs (``pairs``).

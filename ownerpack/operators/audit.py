@@ -235,7 +235,7 @@ def username_audit(t) -> DataFrame:
             .select("user_id", "username", "reason", "n_same"))
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB).
 
 RENDER_TYPE_CENSUS_SQL = """
 SELECT c.renderType AS render_type, COUNT(*)::BIGINT AS n_challenges,

@@ -211,7 +211,7 @@ def pool_tags(t, limit: int = 10) -> DataFrame:
             .limit(limit))
 
 
-# Reference SQL (DuckDB). Tag lists are sorted with NULLs last, as the jobs
+# Checking SQL (DuckDB). Tag lists are sorted with NULLs last, as the jobs
 # sort them.
 
 REVISION_TAG_LISTS_CTE = """

@@ -51,7 +51,7 @@ def recent_users_by_total(t, cutoff=RECENT_CUTOFF) -> DataFrame:
     return with_positions(counts, [F.col("num_items").asc(), F.col("id").asc()])
 
 
-# Reference SQL (DuckDB). Positions break ties by id, as the jobs do.
+# Checking SQL (DuckDB). Positions break ties by id, as the jobs do.
 
 USER_PROFILES_SQL = "WITH " + counts.SELECTED_USERS_CTE + """
 SELECT id, username, email, googleEmail,

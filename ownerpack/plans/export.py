@@ -307,7 +307,7 @@ def export_rerun(spark: SparkSession, plan: ExportPlan, out: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB).
 
 EXPORT_COUNT_GAP_SQL = "WITH " + SELECTED_USERS_CTE + ", " + EXPORT_ITEMS_CTE + """
 SELECT s.id AS user_id, s.num_items AS counted,

@@ -94,7 +94,7 @@ def image_folder(spark: SparkSession, folder: str) -> DataFrame:
     return regular.unionByName(read_named_files(names, folder))
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB).
 
 ASSET_SCAN_SQL = """
 SELECT file_name, content, octet_length(content)::BIGINT AS n_bytes FROM assets

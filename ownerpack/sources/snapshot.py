@@ -136,7 +136,7 @@ def snapshot_load(spark: SparkSession, root: str,
     return out
 
 
-# Reference SQL (DuckDB): the same counts over the tables registered as views.
+# Checking SQL (DuckDB): the same counts over the tables registered as views.
 
 SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name})::BIGINT AS n_rows, "

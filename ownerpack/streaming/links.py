@@ -85,5 +85,5 @@ GROUP BY revision_id, file_name
 """
 
 
-# Reference SQL (DuckDB): the batch answer the stream converges to.
+# Checking SQL (DuckDB): the batch answer the stream converges to.
 BROKEN_LINKS_SQL = _broken_links_sql()

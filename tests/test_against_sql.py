@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same Parquet files."""
+"""Each job equals its checking SQL, run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
