@@ -203,7 +203,7 @@ def selected_user_ids(t, more_than: int = SELECTION_THRESHOLD) -> DataFrame:
     return selected_counts(t, more_than).select("id")
 
 
-# Reference SQL (DuckDB, over the snapshot tables as views), stating what the
+# Checking SQL (DuckDB, over the snapshot tables as views), stating what the
 # jobs above return; tests compare the jobs with it.
 
 RECENT_SQL_PREDICATE = "createdAt > TIMESTAMPTZ '2023-10-01 00:00:00+00'"
