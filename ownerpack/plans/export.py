@@ -153,17 +153,22 @@ def bundle_entries(plan: ExportPlan) -> DataFrame:
     """Every file of every bundle: ``(user_id, username, path, content)``.
 
     items.json and metadata.json for each user, and ``images/<name>`` once
-    per distinct linked name found in the store.
+    per distinct linked name found in the store. Usernames are attached to
+    the narrow per-user and per-(user, name) rows, so image bytes are moved
+    only by the join that fetches them and by the writer.
     """
-    files = (plan.items_json.select("user_id", F.lit("items.json").alias("path"),
-                                    F.encode("json", "UTF-8").alias("content"))
-             .unionByName(plan.metadata_json.select(
-                 "user_id", F.lit("metadata.json").alias("path"),
-                 F.encode("json", "UTF-8").alias("content")))
-             .unionByName(plan.resolved_assets.select(
-                 "user_id", F.concat(F.lit("images/"), F.col("file_name")).alias("path"),
-                 "content")))
-    return files.join(plan.users, "user_id").select("user_id", "username", "path", "content")
+    users = plan.users
+    json_files = (plan.items_json.select("user_id", F.lit("items.json").alias("path"), "json")
+                  .unionByName(plan.metadata_json.select(
+                      "user_id", F.lit("metadata.json").alias("path"), "json"))
+                  .join(users, "user_id")
+                  .select("user_id", "username", "path",
+                          F.encode("json", "UTF-8").alias("content")))
+    images = (plan.distinct_assets.select("user_id", "file_name").join(users, "user_id")
+              .join(plan.assets.select("file_name", "content"), "file_name")
+              .select("user_id", "username",
+                      F.concat(F.lit("images/"), F.col("file_name")).alias("path"), "content"))
+    return json_files.unionByName(images)
 
 
 def _text_bytes():
