@@ -22,6 +22,8 @@ def main(argv=None) -> None:
     ex.add_argument("out")
     ex.add_argument("--more-than", type=int, default=SELECTION_THRESHOLD)
     ex.add_argument("--cutoff", default=RECENT_CUTOFF)
+    ex.add_argument("--images", default=None,
+                    help="flat folder of image files, instead of the assets table")
     ex.add_argument("--master", default=None)
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
@@ -33,6 +35,8 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master)
     if args.command == "export":
         plan = X.ExportPlan(jobs.load(spark, args.snapshot), args.more_than, args.cutoff)
+        if args.images:
+            plan.with_image_folder(args.images)
         result = X.export_bundles(spark, plan, args.out)
         result.summary.show(20, truncate=False)
         print(f"tables of this run: {result.layout.tables}")

@@ -37,6 +37,7 @@ from ownerpack.operators.items import EXPORT_ITEMS_CTE, user_items
 from ownerpack.operators.profiles import profile_record
 from ownerpack.plans import sinks
 from ownerpack.session import reliable_checkpoint
+from ownerpack.sources.assets import read_named_files
 
 
 def item_facts(items: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFrame:
@@ -75,6 +76,16 @@ class ExportPlan:
             self.assets = self.t["assets"]
         self.counts = selected_counts(self.t, self.more_than, self.cutoff)
 
+    def with_image_folder(self, folder: str) -> "ExportPlan":
+        """Take image bytes from a flat folder instead of the ``assets`` table.
+
+        Only the distinct linked names are opened, each once, inside tasks;
+        the folder is never listed. A name that cannot be read is missing.
+        """
+        names = self.distinct_assets.select("file_name")
+        self.assets = read_named_files(names, folder)
+        return self
+
     def restrict(self, user_ids: DataFrame) -> "ExportPlan":
         """The same plan over a subset of the selected users (``user_ids.id``)."""
         plan = ExportPlan(self.t, self.more_than, self.cutoff, self.prefix, self.assets)

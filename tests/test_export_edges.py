@@ -225,3 +225,19 @@ def test_zip_archives_match_entries(spark, plan):
     again = {r["username"]: r["archive"]
              for r in sinks.zip_archives(entries.repartition(3)).collect()}
     assert again == archives
+
+
+def test_export_from_image_folder(spark):
+    folder = tempfile.mkdtemp(prefix="edge-images-")
+    for name, data in {"a-1.png": b"aaa", "_b-3.png": b"bbb", "zero-4.gif": b"",
+                       "unused-7.png": b"u"}.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    plan = X.ExportPlan(edge_snapshot(spark), more_than=2).with_image_folder(folder)
+    out = tempfile.mkdtemp(prefix="edge-folder-export-")
+    result = X.export_bundles(spark, plan, out)
+    summary = by_name(result.summary.collect())
+    assert (summary["ada"]["n_images"], summary["ada"]["n_missing"]) == (3, 1)
+    tree = _files_under(os.path.join(out, "unzipped", "ada"))
+    assert {k: v for k, v in tree.items() if k.startswith("images/")} == {
+        "images/a-1.png": b"aaa", "images/_b-3.png": b"bbb", "images/zero-4.gif": b""}
