@@ -128,6 +128,21 @@ def content_by_owner(t, cutoff=RECENT_CUTOFF) -> DataFrame:
             .withColumn("num_items", F.col("pool_items") + F.col("challenge_items")))
 
 
+def owner_counts(users: DataFrame, pool_counts: DataFrame,
+                 challenge_counts: DataFrame) -> DataFrame:
+    """Attach both per-owner aggregates to every user (step-by-step form).
+
+    ``pool_counts`` is :func:`pool_item_counts`, ``challenge_counts`` is
+    :func:`challenge_count_pivot`; users without content get NULL counts and a
+    ``num_items`` of 0.
+    """
+    pools = pool_counts.withColumnRenamed("ownerId", "id")
+    challenges = challenge_counts.withColumnRenamed("ownerId", "id")
+    return (users.join(pools, "id", "left").join(challenges, "id", "left")
+            .withColumn("num_items", F.coalesce("pool_items", F.lit(0))
+                        + F.coalesce("challenge_items", F.lit(0))))
+
+
 def total_threshold(counts: DataFrame, more_than: int = SELECTION_THRESHOLD,
                     column: str = "num_items") -> DataFrame:
     """Keep rows whose total is strictly greater than ``more_than``."""

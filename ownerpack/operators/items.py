@@ -182,6 +182,17 @@ def user_items(t, owners=None) -> DataFrame:
             .select(*ITEM_COLUMNS, "tags", "source", "source_rank"))
 
 
+def all_items(challenge_rows: DataFrame, pool_rows: DataFrame) -> DataFrame:
+    """Concatenate challenge items and pool items, repeats kept, challenges first.
+
+    ``source_rank`` (0 or 1) records the order; ``source`` names the path.
+    """
+    return (challenge_rows.withColumn("source", F.lit(CHALLENGE_SOURCE))
+            .withColumn("source_rank", F.lit(0))
+            .unionByName(pool_rows.withColumn("source", F.lit(POOL_SOURCE))
+                         .withColumn("source_rank", F.lit(1))))
+
+
 def item_record(items: DataFrame) -> DataFrame:
     """The exported item shape, in items.json key order."""
     return items.select(*ITEM_COLUMNS, "tags")

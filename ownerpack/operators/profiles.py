@@ -27,6 +27,40 @@ def profile_record(counts: DataFrame) -> DataFrame:
         n("recent_items").alias("recentItemCount"))
 
 
+def attach_recent(profiles: DataFrame, recent: DataFrame) -> DataFrame:
+    """Set each profile's recent count from ``recent(id, num_items)``; 0 when absent.
+
+    Users in ``recent`` that are not profiled are ignored.
+    """
+    found = recent.select("id", F.col("num_items").alias("_recent"))
+    return (profiles.drop("recentItemCount").join(found, "id", "left")
+            .withColumn("recentItemCount", F.coalesce("_recent", F.lit(0)).cast("long"))
+            .select("id", "username", "email", "googleEmail", "itemCounts",
+                    "recentItemCount"))
+
+
+def order_by_total(counts: DataFrame, descending: bool = True,
+                   column: str = "num_items") -> DataFrame:
+    """Sort by total (largest first by default), ties by id."""
+    total = F.col(column).desc() if descending else F.col(column).asc()
+    return counts.orderBy(total, F.col("id").asc())
+
+
+def user_profiles_stepwise(t, more_than: int = SELECTION_THRESHOLD,
+                           cutoff=RECENT_CUTOFF) -> DataFrame:
+    """The profiles built one step at a time: per-kind aggregates, two outer
+    joins, the threshold, then the recent counts attached.
+
+    Same rows as :func:`user_profiles`, which fuses these steps into one
+    aggregation; kept as the readable definition and for checking the fused form.
+    """
+    pivot = counts.challenge_count_pivot(counts.challenge_type_counts(t))
+    users = t["app_user"].select("id", "username", "email", "googleEmail")
+    joined = counts.owner_counts(users, counts.pool_item_counts(t), pivot)
+    selected = counts.total_threshold(joined, more_than).withColumn("recent_items", F.lit(0))
+    return attach_recent(profile_record(selected), counts.recent_item_counts(t, cutoff))
+
+
 def user_profiles(t, more_than: int = SELECTION_THRESHOLD,
                   cutoff=RECENT_CUTOFF) -> DataFrame:
     """Select users with more than ``more_than`` items and profile them.

@@ -132,3 +132,36 @@ def test_item_json_keeps_unicode_and_control_characters(spark):
     assert json.loads(out) == {"user_id": "u", "context": "c", "item_id": "i",
                                "item_title": text, "item_doc": text, "tags": [None, "t"]}
     assert "\U0001F600" in out
+
+
+@pytest.mark.parametrize("snap", ["odd", "sf0.01"])
+@pytest.mark.parametrize("more_than", [10, 0, -1])
+def test_fused_profiles_equal_stepwise(spark, snap, more_than):
+    from ownerpack.operators import profiles
+    t = jobs.load(spark, snapshot_dir(snap))
+    fused = profiles.user_profiles(t, more_than)
+    stepwise = profiles.user_profiles_stepwise(t, more_than)
+    assert sorted(fused.collect(), key=repr) == sorted(stepwise.collect(), key=repr)
+
+
+def test_user_items_equals_both_paths(spark):
+    from ownerpack.operators import items
+    t = jobs.load(spark, snapshot_dir("odd"))
+    tags = items.revision_tags(t)
+    both = items.all_items(items.attach_tags(items.challenge_items(t), tags),
+                           items.attach_tags(items.pool_items(t), tags))
+    cols = ["user_id", "context", "item_id", "tags", "source", "source_rank"]
+    assert sorted(both.select(cols).collect(), key=repr) == sorted(
+        items.user_items(t).select(cols).collect(), key=repr)
+
+
+def test_owner_items_is_a_union_over_owners(spark):
+    from ownerpack.operators import items
+    t = jobs.load(spark, snapshot_dir("odd"))
+    ids = [r["id"] for r in t["app_user"].select("id").limit(6).collect()]
+    cols = ["user_id", "context", "item_id", "source"]
+    together = sorted(items.owner_items(t, ids + ids[:2] + ["no-such-user"])
+                      .select(cols).collect(), key=repr)
+    apart = sorted(items.owner_items(t, ids[:3]).select(cols).collect()
+                   + items.owner_items(t, ids[3:]).select(cols).collect(), key=repr)
+    assert together == apart
