@@ -182,6 +182,43 @@ def bundle_entries(plan: ExportPlan) -> DataFrame:
     return json_files.unionByName(images)
 
 
+def bundle_parts(plan: ExportPlan) -> DataFrame:
+    """The bundle files in the form the writer streams.
+
+    Same files as :func:`bundle_entries`, but items.json arrives as an
+    opening bracket, one row per serialised item in export order, and a
+    closing bracket, so no user's item list is ever one value. Item rows
+    carry no username; the writer takes it from the user's other rows.
+    """
+    users = plan.users
+
+    def whole(df):
+        return df.withColumn("part", F.lit(sinks.WHOLE))
+
+    brackets = (users.select("user_id", "username", F.lit("items.json").alias("path"),
+                             F.lit(sinks.OPEN).alias("part"),
+                             F.encode(F.lit("["), "UTF-8").alias("content"))
+                .unionByName(users.select(
+                    "user_id", "username", F.lit("items.json").alias("path"),
+                    F.lit(sinks.CLOSE).alias("part"),
+                    F.encode(F.lit("]"), "UTF-8").alias("content"))))
+    item_rows = plan.facts.select(
+        "user_id", F.lit(None).cast("string").alias("username"),
+        F.lit("items.json").alias("path"), F.lit(sinks.ITEM).alias("part"),
+        F.col("source_rank").cast("string").alias("order_rank"),
+        F.col("context").alias("order_context"), F.col("item_id").alias("order_item"),
+        F.encode("json", "UTF-8").alias("content"))
+    metadata = (plan.metadata_json.join(users, "user_id")
+                .select("user_id", "username", F.lit("metadata.json").alias("path"),
+                        F.encode("json", "UTF-8").alias("content")))
+    images = (plan.distinct_assets.select("user_id", "file_name").join(users, "user_id")
+              .join(plan.assets.select("file_name", "content"), "file_name")
+              .select("user_id", "username",
+                      F.concat(F.lit("images/"), F.col("file_name")).alias("path"), "content"))
+    return (whole(metadata).unionByName(whole(images)).unionByName(brackets)
+            .unionByName(item_rows, allowMissingColumns=True))
+
+
 def _text_bytes():
     def n(c):
         return F.coalesce(F.octet_length(F.col(c)), F.lit(0)).cast("long")
@@ -274,8 +311,7 @@ def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
     exported = plan.restrict(
         plan.counts.select("id").join(
             quarantine.select(F.col("user_id").alias("id")), "id", "left_anti"))
-    entries = bundle_entries(exported)
-    (sinks.write_bundles(entries, layout, write_tree, write_zip, level=level)
+    (sinks.write_bundles(bundle_parts(exported), layout, write_tree, write_zip, level=level)
      .drop("archive").write.parquet(layout.table("written")))
     written = spark.read.parquet(layout.table("written"))
 

@@ -241,3 +241,24 @@ def test_export_from_image_folder(spark):
     tree = _files_under(os.path.join(out, "unzipped", "ada"))
     assert {k: v for k, v in tree.items() if k.startswith("images/")} == {
         "images/a-1.png": b"aaa", "images/_b-3.png": b"bbb", "images/zero-4.gif": b""}
+
+
+def test_streamed_items_json_matches_job_on_odd_snapshot(spark):
+    from conftest import snapshot_dir
+    from ownerpack import jobs
+    root = snapshot_dir("odd")
+    out = tempfile.mkdtemp(prefix="odd-export-")
+    summary = jobs.export_bundles(spark, root, out).collect()
+    plan = jobs.plan_for(spark, root)
+    expected = {r["user_id"]: json.loads(r["json"]) for r in plan.items_json.collect()}
+
+    assert summary
+    for row in summary:
+        with open(os.path.join(out, "unzipped", row["username"], "items.json"), "rb") as f:
+            written = json.loads(f.read().decode("utf-8"))
+        want = expected[row["user_id"]]
+        assert len(written) == len(want) == row["n_items"]
+        assert sorted(map(json.dumps, written)) == sorted(map(json.dumps, want))
+        with zipfile.ZipFile(os.path.join(out, "zipped", row["username"] + ".zip")) as z:
+            tree = _files_under(os.path.join(out, "unzipped", row["username"]))
+            assert {n: z.read(n) for n in z.namelist()} == tree
