@@ -37,7 +37,7 @@ from ownerpack.operators.items import EXPORT_ITEMS_CTE, user_items
 from ownerpack.operators.profiles import profile_record
 from ownerpack.plans import sinks
 from ownerpack.session import reliable_checkpoint
-from ownerpack.sources.assets import read_named_files
+from ownerpack.sources.assets import named_file_sizes, read_named_files
 
 
 def item_facts(items: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFrame:
@@ -68,12 +68,16 @@ class ExportPlan:
     prefix: str = ASSET_URL_PREFIX
     assets: DataFrame | None = None
     counts: DataFrame = field(init=False)
+    asset_sizes: DataFrame | None = None
     _facts: DataFrame | None = field(init=False, default=None)
     _selection_stored: bool = field(init=False, default=False)
 
     def __post_init__(self):
         if self.assets is None:
             self.assets = self.t["assets"]
+        if self.asset_sizes is None:
+            self.asset_sizes = self.assets.select(
+                "file_name", F.length("content").cast("long").alias("size"))
         self.counts = selected_counts(self.t, self.more_than, self.cutoff)
 
     def with_image_folder(self, folder: str) -> "ExportPlan":
@@ -84,11 +88,13 @@ class ExportPlan:
         """
         names = self.distinct_assets.select("file_name")
         self.assets = read_named_files(names, folder)
+        self.asset_sizes = named_file_sizes(names, folder)
         return self
 
     def restrict(self, user_ids: DataFrame) -> "ExportPlan":
         """The same plan over a subset of the selected users (``user_ids.id``)."""
-        plan = ExportPlan(self.t, self.more_than, self.cutoff, self.prefix, self.assets)
+        plan = ExportPlan(self.t, self.more_than, self.cutoff, self.prefix, self.assets,
+                          self.asset_sizes)
         ids = user_ids.select("id")
         plan.counts = self.counts.join(ids, "id", "left_semi")
         if self._facts is not None:
@@ -237,7 +243,7 @@ def bundle_size_check(plan: ExportPlan, limit: int = MAX_BUNDLE_BYTES) -> DataFr
     """
     text = (plan.facts.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_items"), F.sum("text_bytes").alias("text_bytes")))
-    sizes = plan.assets.select("file_name", F.length("content").cast("long").alias("size"))
+    sizes = plan.asset_sizes
     images = (plan.distinct_assets.select("user_id", "file_name").join(sizes, "file_name")
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_images"),
                                       F.sum("size").alias("image_bytes")))

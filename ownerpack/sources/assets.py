@@ -65,6 +65,38 @@ def read_named_files(names: DataFrame, folder: str) -> DataFrame:
             .where(F.col("content").isNotNull()))
 
 
+SIZE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("size", T.LongType(), True),
+])
+
+
+def _sizes_of_named(folder: str):
+    """A mapInArrow function: the size of ``folder/<file_name>`` from metadata."""
+    def run(batches):
+        import pyarrow.fs as pafs
+        fs, base = _filesystem(folder)
+        for batch in batches:
+            names = batch.column("file_name").to_pylist()
+            infos = fs.get_file_info([f"{base.rstrip('/')}/{n}" for n in names])
+            sizes = [int(i.size) if i.type == pafs.FileType.File else None for i in infos]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(sizes, pa.int64())],
+                names=["file_name", "size"])
+    return run
+
+
+def named_file_sizes(names: DataFrame, folder: str) -> DataFrame:
+    """Sizes of the files named by ``names.file_name``, read from file metadata.
+
+    No content is read; names that are not files give no row.
+    """
+    ship_package(names.sparkSession)
+    distinct = names.select("file_name").distinct()
+    return (distinct.mapInArrow(_sizes_of_named(folder), SIZE_SCHEMA)
+            .where(F.col("size").isNotNull()))
+
+
 def _skipped_names(folder: str) -> list[str]:
     """Names in ``folder`` that ``binaryFile`` leaves out: hidden or empty files."""
     import pyarrow.fs as pafs

@@ -234,6 +234,8 @@ def test_export_from_image_folder(spark):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(data)
     plan = X.ExportPlan(edge_snapshot(spark), more_than=2).with_image_folder(folder)
+    sizes = {r["user_id"]: r for r in X.bundle_size_check(plan).collect()}
+    assert (sizes["u1"]["n_images"], sizes["u1"]["image_bytes"]) == (3, 6)
     out = tempfile.mkdtemp(prefix="edge-folder-export-")
     result = X.export_bundles(spark, plan, out)
     summary = by_name(result.summary.collect())
