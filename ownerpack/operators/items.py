@@ -10,11 +10,10 @@ function here covers all requested users at once; restricting to some users
 is a semi-join applied to the small container tables first, so the big
 placement and item tables are filtered by a join rather than scanned per user.
 
-Tags are attached to revisions before the path joins: the tag aggregate is
-already partitioned by revision id, so the challenge path joins on the same
-key without another shuffle of the revisions, and the much larger set of
-exported item rows (placements multiply revisions) is never re-shuffled just
-to add tags.
+For the export, both paths are first resolved on ids alone, and the
+revision text with its tags is joined once to their union: the documents,
+the widest columns of the snapshot, cross a single shuffle, and the tag
+aggregate is already partitioned by revision id for that join.
 """
 
 from __future__ import annotations
