@@ -84,7 +84,8 @@ def build_session(app_name: str = "ownerpack", master: str | None = None,
 
     AQE re-plans joins from runtime sizes (broadcasting a side only once its
     measured size is under the threshold) and splits skewed join partitions;
-    the session time zone is UTC so timestamps compare as stored.
+    the session time zone is UTC so timestamps compare as stored; checkpoint
+    files this session writes are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -94,6 +95,7 @@ def build_session(app_name: str = "ownerpack", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
