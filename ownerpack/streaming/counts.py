@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ownerpack.config import ASSESSMENT, LIVE, RECENT_CUTOFF, VIDEO
 from ownerpack.operators.counts import is_recent
+from ownerpack.session import reliable_checkpoint
 
 LIFETIME_COLUMNS = ("pool_items", "challenge_items", "assessment_items", "live_items",
                     "video_items")
@@ -38,13 +39,20 @@ def file_stream(spark: SparkSession, source: str, like: DataFrame,
     return reader.parquet(source)
 
 
-def _owned(t):
+def owned_containers(t, materialise: bool = True):
+    """Pools and challenges whose owner is a user: the static side of the joins.
+
+    A static side is evaluated again for every micro-batch, so by default it
+    is computed once and checkpointed; each batch then reads the stored rows.
+    """
     users = t["app_user"].select(F.col("id").alias("ownerId"))
     pools = (t["pool"].select(F.col("id").alias("poolId"), "ownerId")
              .join(users, "ownerId", "left_semi"))
     challenges = (t["challenge"].select(F.col("id").alias("challengeId"), "ownerId",
                                         "renderType")
                   .join(users, "ownerId", "left_semi"))
+    if materialise:
+        pools, challenges = reliable_checkpoint(pools), reliable_checkpoint(challenges)
     return pools, challenges
 
 
@@ -61,7 +69,7 @@ def content_counts_stream(t, items: DataFrame, placements: DataFrame,
     if recent_only:
         items = items.where(is_recent("createdAt", cutoff))
         placements = placements.where(is_recent("createdAt", cutoff))
-    pools, challenges = _owned(t)
+    pools, challenges = owned_containers(t)
     from_items = items.join(pools, "poolId").select(
         "ownerId", one.alias("pool_items"), zero.alias("challenge_items"),
         zero.alias("assessment_items"), zero.alias("live_items"), zero.alias("video_items"))
