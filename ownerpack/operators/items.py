@@ -93,50 +93,29 @@ def _users(t, owners) -> DataFrame:
         F.col("id").alias("user_id"))
 
 
-def challenge_items(t, owners=None, revisions: DataFrame | None = None) -> DataFrame:
+def _revision_fields(t) -> DataFrame:
+    return t["item_revision"].select(
+        F.col("id").alias("item_id"), F.col("title").alias("item_title"),
+        F.col("itemDoc").alias("item_doc"), F.col("explanationDoc").alias("explanation_doc"))
+
+
+def challenge_items(t, owners=None) -> DataFrame:
     """One row per placement of an existing revision in a challenge a user owns.
 
     Repeated placement rows give repeated output rows; placements whose
     revision is missing and challenges owned by no user give nothing.
     """
-    users = _users(t, owners)
-    owned = (t["challenge"].select(F.col("id").alias("challengeId"), "ownerId",
-                                   F.col("title").alias("context"))
-             .join(users, F.col("ownerId") == F.col("user_id"))
-             .drop("ownerId"))
-    placements = (t["challenge_item"].select("challengeId", "itemRevisionId")
-                  .join(owned, "challengeId"))
-    if revisions is None:
-        revisions = t["item_revision"].select(
-            F.col("id").alias("item_id"), F.col("title").alias("item_title"),
-            F.col("itemDoc").alias("item_doc"),
-            F.col("explanationDoc").alias("explanation_doc"))
-    extra = [c for c in revisions.columns if c not in ITEM_COLUMNS and c != "draftItemId"]
-    return (placements.join(revisions.drop("draftItemId"),
-                            F.col("itemRevisionId") == F.col("item_id"))
-            .select(*ITEM_COLUMNS, *extra))
-
-
-def pool_items(t, owners=None, revisions: DataFrame | None = None) -> DataFrame:
+    keys = _challenge_keys(t, _users(t, owners))
+    return keys.join(_revision_fields(t), "item_id").select(*ITEM_COLUMNS)
+
+
+def pool_items(t, owners=None) -> DataFrame:
     """One row per draft revision of an item in a pool a user owns.
 
     An item with no draft gives nothing; one with two drafts gives two rows.
     """
-    users = _users(t, owners)
-    owned = (t["pool"].select(F.col("id").alias("poolId"), "ownerId",
-                              F.col("title").alias("context"))
-             .join(users, F.col("ownerId") == F.col("user_id"))
-             .drop("ownerId"))
-    items = t["item"].select(F.col("id").alias("itemId"), "poolId").join(owned, "poolId")
-    if revisions is None:
-        revisions = t["item_revision"].select(
-            F.col("id").alias("item_id"), "draftItemId",
-            F.col("title").alias("item_title"), F.col("itemDoc").alias("item_doc"),
-            F.col("explanationDoc").alias("explanation_doc"))
-    drafts = revisions.where(F.col("draftItemId").isNotNull())
-    extra = [c for c in revisions.columns if c not in ITEM_COLUMNS and c != "draftItemId"]
-    return (items.join(drafts, F.col("itemId") == F.col("draftItemId"))
-            .select(*ITEM_COLUMNS, *extra))
+    keys = _pool_keys(t, _users(t, owners))
+    return keys.join(_revision_fields(t), "item_id").select(*ITEM_COLUMNS)
 
 
 def _challenge_keys(t, users: DataFrame) -> DataFrame:
