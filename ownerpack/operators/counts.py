@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ownerpack.config import (ASSESSMENT, LIVE, RECENT_CUTOFF, SELECTION_THRESHOLD,
                               VIDEO, cutoff_instant)
@@ -21,31 +22,46 @@ COUNT_COLUMNS = ("pool_items", "challenge_items", "assessment_items",
                  "live_items", "video_items")
 
 
-def is_recent(created_at: Column | str = "createdAt", cutoff=RECENT_CUTOFF) -> Column:
+def is_recent(created_at: Column | str = "createdAt", cutoff=RECENT_CUTOFF,
+              wall_clock: bool = False) -> Column:
     """True when the row was created strictly after the cutoff instant (UTC).
 
-    NULL timestamps give NULL, which every count treats as not recent.
+    NULL timestamps give NULL, which every count treats as not recent. For a
+    column without a time zone (``TIMESTAMP_NTZ``, ``wall_clock=True``) the
+    stored values are read as UTC wall-clock times, whatever the session's
+    time zone.
     """
     col = F.col(created_at) if isinstance(created_at, str) else created_at
-    return col > F.lit(cutoff_instant(cutoff))
+    instant = cutoff_instant(cutoff)
+    if wall_clock:
+        # A typed literal: the wall-clock value as written, with no zone applied.
+        return col > F.expr(f"TIMESTAMP_NTZ '{instant:%Y-%m-%d %H:%M:%S.%f}'")
+    return col > F.lit(instant)
+
+
+def recent_in(df: DataFrame, column: str = "createdAt", cutoff=RECENT_CUTOFF) -> Column:
+    """:func:`is_recent` for ``df.column``, following the column's timestamp type."""
+    wall_clock = isinstance(df.schema[column].dataType, T.TimestampNTZType)
+    return is_recent(column, cutoff, wall_clock)
 
 
 def created_after(df: DataFrame, cutoff=RECENT_CUTOFF,
                   column: str = "createdAt") -> DataFrame:
     """Keep rows created strictly after the cutoff; the filter reaches the scan."""
-    return df.where(is_recent(column, cutoff))
+    return df.where(recent_in(df, column, cutoff))
 
 
 def _items_per_pool(item: DataFrame, cutoff) -> DataFrame:
     return (item.groupBy("poolId")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(is_recent("createdAt", cutoff)).alias("n_recent")))
+                 F.count_if(recent_in(item, "createdAt", cutoff)).alias("n_recent")))
 
 
 def _placements_per_challenge(challenge_item: DataFrame, cutoff) -> DataFrame:
     return (challenge_item.groupBy("challengeId")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(is_recent("createdAt", cutoff)).alias("n_recent")))
+                 F.count_if(recent_in(challenge_item, "createdAt", cutoff))
+                 .alias("n_recent")))
 
 
 def pool_item_counts(t) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ownerpack.config import ASSESSMENT, LIVE, RECENT_CUTOFF, VIDEO
-from ownerpack.operators.counts import is_recent
+from ownerpack.operators.counts import recent_in
 from ownerpack.session import reliable_checkpoint
 
 LIFETIME_COLUMNS = ("pool_items", "challenge_items", "assessment_items", "live_items",
@@ -67,8 +67,8 @@ def content_counts_stream(t, items: DataFrame, placements: DataFrame,
     items = items.select("poolId", "createdAt")
     placements = placements.select("challengeId", "createdAt")
     if recent_only:
-        items = items.where(is_recent("createdAt", cutoff))
-        placements = placements.where(is_recent("createdAt", cutoff))
+        items = items.where(recent_in(items, "createdAt", cutoff))
+        placements = placements.where(recent_in(placements, "createdAt", cutoff))
     pools, challenges = owned_containers(t)
     from_items = items.join(pools, "poolId").select(
         "ownerId", one.alias("pool_items"), zero.alias("challenge_items"),

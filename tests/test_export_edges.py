@@ -264,3 +264,30 @@ def test_streamed_items_json_matches_job_on_odd_snapshot(spark):
         with zipfile.ZipFile(os.path.join(out, "zipped", row["username"] + ".zip")) as z:
             tree = _files_under(os.path.join(out, "unzipped", row["username"]))
             assert {n: z.read(n) for n in z.namelist()} == tree
+
+
+def test_wall_clock_timestamps_give_the_same_profiles(spark, plan):
+    import datetime as dt
+    from edge_snapshot import ITEMS, PLACEMENTS
+
+    def naive(text):
+        return None if text is None else dt.datetime.fromisoformat(text)
+
+    t = edge_snapshot(spark)
+    ntz = t.replace(
+        item=spark.createDataFrame([(a, b, naive(c)) for a, b, c in ITEMS],
+                                   "id string, poolId string, createdAt timestamp_ntz"),
+        challenge_item=spark.createDataFrame(
+            [(a, b, naive(c)) for a, b, c in PLACEMENTS],
+            "challengeId string, itemRevisionId string, createdAt timestamp_ntz"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Stored without a zone, and read in a session far from UTC.
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = sorted(X.ExportPlan(ntz, more_than=2).profiles.collect(), key=repr)
+        zoned = sorted(X.ExportPlan(t, more_than=2).profiles.collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = sorted(plan.profiles.collect(), key=repr)
+    assert got == want
+    assert zoned == want
