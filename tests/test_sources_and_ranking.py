@@ -165,3 +165,13 @@ def test_owner_items_is_a_union_over_owners(spark):
     apart = sorted(items.owner_items(t, ids[:3]).select(cols).collect()
                    + items.owner_items(t, ids[3:]).select(cols).collect(), key=repr)
     assert together == apart
+
+
+def test_resolved_and_missing_partition_distinct_pairs(spark):
+    plan = jobs.plan_for(spark, snapshot_dir("odd"))
+    pairs = {(r["user_id"], r["file_name"]) for r in plan.distinct_assets.collect()}
+    resolved = {(r["user_id"], r["file_name"]) for r in plan.resolved_assets.collect()}
+    missing = {(r["user_id"], r["file_name"]) for r in plan.missing_assets.collect()}
+    assert resolved | missing == pairs
+    assert not resolved & missing
+    assert pairs
