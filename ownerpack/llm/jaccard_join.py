@@ -14,7 +14,9 @@ A size-aware join with a light and a heavy way to find candidates:
 Lists are not expanded into all pairs at once. First each text is compared with
 the first text of its lists, which unites large groups of near copies at the
 price of one comparison per text. Then only members of one list that are still
-in different components are compared. Every link is verified on the whole sets.
+in different components are compared. Each candidate pair is first held against a
+bit table per set, whose differing bits are a lower bound of the differing
+elements; what passes is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ PERCENT = 80
 # size is fixed; more cells tell more shingles apart in a larger corpus.
 CELLS = 1 << 20
 _PARTS = 16
+# Bits of each set's parity table.
+_PARITY_BITS = 2048
 # Sets above this size never take the light way, whatever the costs.
 _MAX_LIGHT = 200
 
@@ -87,17 +91,28 @@ def light_boundary(sizes: dict[int, int], repetition: float, percent: int) -> in
     return min(range(4, _MAX_LIGHT + 1), key=cost)
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """For each of a fixed number of cells, whether an odd number of elements falls in it.
+
+    Elements that two sets share cancel out, so their tables differ in at most
+    as many bits as the sets differ in elements.
+    """
+    cells = ((shingles >> np.uint64(40)) % np.uint64(_PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=_PARITY_BITS) & 1).tobytes()
+
+
 def _profile(shingle_words: int):
     """Per text: set size and fingerprint. Per task: approximate counts of all shingles."""
     def run(batches):
         counts = np.zeros(CELLS, np.uint32)
         for part in chunks(batches):
-            size, one, two = [], [], []
+            size, one, two, parity = [], [], [], []
             seen = []
             for s in shingle_sets(part.column("text"), shingle_words):
                 size.append(len(s))
                 one.append(int(s.sum(dtype=np.uint64)))
                 two.append(int(mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64)))
+                parity.append(_parity(s))
                 seen.append(s)
             cells = (np.concatenate(seen) >> np.uint64(20)) % np.uint64(CELLS)
             counts += np.bincount(cells.astype(np.int64), minlength=CELLS).astype(np.uint32)
@@ -105,14 +120,16 @@ def _profile(shingle_words: int):
                 part.column("doc_id"), pa.array(size, pa.int64()),
                 pa.array(np.array(one, np.uint64).view(np.int64)),
                 pa.array(np.array(two, np.uint64).view(np.int64)),
+                pa.array(parity, pa.binary()),
                 pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())],
-                ["doc_id", "n_shingles", "one", "two", "part", "counts"])
+                ["doc_id", "n_shingles", "one", "two", "parity", "part", "counts"])
         if counts.any():
             packed = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, _PARTS)]
             none = pa.nulls(_PARTS, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, none, pa.array(range(_PARTS), pa.int32()), pa.array(packed, pa.binary())],
-                ["doc_id", "n_shingles", "one", "two", "part", "counts"])
+                [none, none, none, none, pa.nulls(_PARTS, pa.binary()),
+                 pa.array(range(_PARTS), pa.int32()), pa.array(packed, pa.binary())],
+                ["doc_id", "n_shingles", "one", "two", "parity", "part", "counts"])
     return run
 
 
@@ -129,8 +146,18 @@ def _sum_counts(batches):
             ["part", "counts"])
 
 
-def _similar_pairs(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _similar_pairs(texts: DataFrame, tables: DataFrame, pairs: DataFrame,
+                   shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets reach the similarity."""
+    def plausible(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64)
+                    .reshape(-1, _PARITY_BITS // 64) for c in ("x", "y"))
+            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = batch.column("n").to_numpy()
+            keep = differ * (100 + percent) <= (100 - percent) * total
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
     def sets(batches):
         for part in chunks(batches):
             found = [s.tobytes() for s in shingle_sets(part.column("text"), shingle_words)]
@@ -147,6 +174,11 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, shingle_words: int, perce
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(
+        pairs.join(tables.select(F.col("doc_id").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("n")), "a")
+        .join(tables.select(F.col("doc_id").alias("b"), F.col("parity").alias("y"), F.col("n_shingles").alias("m")), "b")
+        .select("a", "b", "x", "y", F.expr("n + m").alias("n"))
+        .mapInArrow(plausible, "a long, b long"), "plausible")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     found = stored(join_counted(texts, wanted, "doc_id", "left_semi")
                    .mapInArrow(sets, "doc_id long, shingles binary"), "sets")
@@ -172,13 +204,13 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     profile = stored(texts.mapInArrow(
         _profile(shingle_words),
-        "doc_id long, n_shingles long, one long, two long, part int, counts binary"), "profile")
-    sizes = profile.filter("part is null").select("doc_id", "n_shingles", "one", "two")
+        "doc_id long, n_shingles long, one long, two long, parity binary, part int, counts binary"), "profile")
+    sizes = profile.filter("part is null").select("doc_id", "n_shingles", "one", "two", "parity")
 
     # Texts with equal sets are one class, of which only the first text goes on.
     same_set = ["n_shingles", "one", "two"]
     firsts = sizes.filter("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
-    classes = stored(sizes.join(firsts, same_set, "left")
+    classes = stored(sizes.drop("parity").join(firsts, same_set, "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
     copies = stored(classes.filter("doc_id <> first_id or n_shingles = 0").select("doc_id").distinct(), "copies")
     distinct_texts = join_counted(texts, copies, "doc_id", "left_anti")
@@ -201,7 +233,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                      .filter("head < last").select("key", "doc_id", "head"), "entries")
     tried = stored(entries.filter("doc_id <> head")
                    .select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
-    links = stored(_similar_pairs(texts, tried, shingle_words, percent), "similar")
+    links = stored(_similar_pairs(texts, sizes, tried, shingle_words, percent), "similar")
     groups = stored(components(links), "groups")
 
     # What is left: members of one list that the first comparison did not unite.
@@ -214,12 +246,11 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     more = (left.join(right, F.expr("l.key = r.key and l.doc_id < r.doc_id and l.label <> r.label"))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    more = _similar_pairs(texts, stored(more, "more"), shingle_words, percent)
+    more = _similar_pairs(texts, sizes, more, shingle_words, percent)
     groups = components(links.union(more))
 
-    named = (classes.join(groups, classes.first_id == groups.node, "left")
-             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
-    return named
+    return (classes.join(groups, classes.first_id == groups.node, "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
 
 
 def _choose_prefixes(profile: DataFrame, classes: DataFrame, percent: int) -> Prefixes:
