@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ownerpack.llm import jaccard_join
+from ownerpack.llm import jaccard_join, repeated_text
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +15,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its shingle count and group of near copies."""
     return jaccard_join.similar_texts(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What passages repeated anywhere in the corpus take away from every document."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeated_text.remove_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

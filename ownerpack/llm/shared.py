@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +37,27 @@ def join_counted(left: DataFrame, right: DataFrame, on: str | list[str], how: st
     """
     small = right.count() * row_bytes <= BROADCAST_BYTES
     return left.join(F.broadcast(right) if small else right, on, how)
+
+
+# Bits of an id filter; its size in memory is an eighth of this in bytes, whatever it holds.
+FILTER_BITS = 1 << 26
+
+
+class IdFilter:
+    """A bit table of fixed size that answers "may this slot be wanted?" inside tasks.
+
+    A wanted slot always passes and some others do too, so it only spares work;
+    what passes still has to be matched exactly.
+    """
+
+    def __init__(self, slots: DataFrame):
+        """``slots`` has one long column of values from 0 to ``FILTER_BITS`` - 1."""
+        slot = F.col(slots.columns[0]) + 1
+        rows = (slots.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+        self.table = np.zeros(FILTER_BITS // 8, np.uint8)
+        for bucket, bits in rows:
+            self.table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def test(self, slot: np.ndarray) -> np.ndarray:
+        return (self.table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
