@@ -40,8 +40,8 @@ PERCENT = 80
 # size is fixed; more cells tell more shingles apart in a larger corpus.
 CELLS = 1 << 20
 _PARTS = 16
-# Bits of each set's parity table.
-_PARITY_BITS = 2048
+# Least bits of a set's parity table; larger sets have at least two bits an element.
+_PARITY_BITS = 1024
 # Sets above this size never take the light way, whatever the costs.
 _MAX_LIGHT = 200
 
@@ -92,13 +92,23 @@ def light_boundary(sizes: dict[int, int], repetition: float, percent: int) -> in
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """For each of a fixed number of cells, whether an odd number of elements falls in it.
+    """For each of some cells, whether an odd number of elements falls in it.
 
     Elements that two sets share cancel out, so their tables differ in at most
-    as many bits as the sets differ in elements.
+    as many bits as the sets differ in elements. Sizes are powers of two, which
+    lets a larger table be folded to the size of a smaller one.
     """
-    cells = ((shingles >> np.uint64(40)) % np.uint64(_PARITY_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=_PARITY_BITS) & 1).tobytes()
+    bits = max(_PARITY_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    cells = ((shingles >> np.uint64(24)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=bits) & 1).tobytes()
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """In how many elements at least the sets of two parity tables differ."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(t.reshape(-1, size), axis=0) for t in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _profile(shingle_words: int):
@@ -151,9 +161,8 @@ def _similar_pairs(texts: DataFrame, tables: DataFrame, pairs: DataFrame,
     """Those of ``pairs`` (a, b) whose whole shingle sets reach the similarity."""
     def plausible(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64)
-                    .reshape(-1, _PARITY_BITS // 64) for c in ("x", "y"))
-            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            differ = np.array([_least_difference(x.as_py(), y.as_py())
+                               for x, y in zip(batch.column("x"), batch.column("y"))], np.int64)
             total = batch.column("n").to_numpy()
             keep = differ * (100 + percent) <= (100 - percent) * total
             yield batch.select(["a", "b"]).filter(pa.array(keep))

@@ -73,6 +73,19 @@ class Runs:
         self.run = range_hash(self.sums, self.first, self.first + self.count - 1 + length)
 
 
+def _may_match(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose hash is not in ``wanted``, to spare the shuffle of a join."""
+    slot = F.shiftright(column, 5).bitwiseAND(FILTER_BITS - 1)
+    maybe = rows.sparkSession.sparkContext.broadcast(IdFilter(wanted.select(slot)))
+
+    def matching(batches):
+        for batch in batches:
+            slot = (batch.column(column).to_numpy() >> 5) & (FILTER_BITS - 1)
+            yield batch.filter(pa.array(maybe.value.test(slot)))
+
+    return rows.mapInArrow(matching, rows.schema)
+
+
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Cut repeated passages out of texts: doc_id, n_bytes, spans, kept.
 
@@ -109,22 +122,13 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                 ["anchor", "run", "doc_id", "start", "n"])
 
     found = stored(distinct_texts.mapInArrow(runs, "anchor long, run long, doc_id long, start long, n long"), "runs")
-    kinds = (found.groupBy("anchor", "run")
-             .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("head")))
+    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("times"))
     shared = stored(kinds.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("kinds"))
                     .filter("times > 1"), "anchors")
-    slot = F.shiftright("anchor", 5).bitwiseAND(FILTER_BITS - 1)
-    maybe = docs.sparkSession.sparkContext.broadcast(IdFilter(shared.select(slot)))
-
-    def with_shared_anchor(batches):
-        for batch in batches:
-            slot = (batch.column("anchor").to_numpy() >> 5) & (FILTER_BITS - 1)
-            yield batch.filter(pa.array(maybe.value.test(slot)))
-
-    candidates = stored(found.mapInArrow(with_shared_anchor, found.schema)
+    candidates = stored(_may_match(found, shared, "anchor")
                         .join(shared.select("anchor", "kinds"), "anchor"), "candidates")
-    kinds = (candidates.groupBy("anchor", "run")
-             .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("head")))
+    kinds = stored(candidates.groupBy("anchor", "run")
+                   .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("head")), "kinds")
     judged = stored(candidates.join(kinds, ["anchor", "run"]), "judged")
     repeated_runs = judged.filter("times > 1").select("doc_id", "start", F.expr(f"start + n - 1 + {length}").alias("end"))
 
@@ -151,8 +155,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                 ["string", "doc_id", "start"])
 
     compared = stored(distinct_texts.mapInArrow(strings, "string long, doc_id long, start long"), "strings")
-    twice = compared.groupBy("string").count().filter("count > 1").select("string")
-    repeated_strings = (compared.join(twice, "string")
+    twice = stored(compared.groupBy("string").count().filter("count > 1").select("string"), "twice")
+    repeated_strings = (_may_match(compared, twice, "string").join(twice, "string")
                         .select("doc_id", "start", F.expr(f"start + {length}").alias("end")))
     spans = (repeated_runs.union(repeated_strings)
              .union(copies.filter(f"size >= {length}").select("doc_id", F.lit(0).cast("long"), F.col("size").cast("long")))
