@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerpack.llm import jaccard_join, repeated_text
+from ownerpack.llm import bpe, jaccard_join, perplexity, repeated_text
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +23,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return repeated_text.remove_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for every document."""
+    return perplexity.judge_quality(table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    return bpe.decode(bpe.encode(table(spark, root, "documents"))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
