@@ -1,5 +1,60 @@
-"""Prepare a text corpus: filter, deduplicate, mix and tokenize, stage by stage."""
+"""Prepare a text corpus for training: filter, deduplicate, mix and tokenize, stage by stage.
+
+Each stage takes the session, the documents its predecessor kept and the folder
+of the input tables. All but the last return documents with the same columns.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ownerpack.llm import bpe, jaccard_join, line_dedup, mixing, perplexity
+from ownerpack.llm.shared import join_counted, stored
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    rejected = perplexity.judge_quality(docs).filter("not kept").select("doc_id")
+    return join_counted(docs, stored(rejected, "rejected"), "doc_id", "left_anti")
+
+
+def boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, without lines that spread over many sources."""
+    cleaned = line_dedup.remove_boilerplate(docs).select("doc_id", "text")
+    joined = docs.drop("text", "n_chars").join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    return joined.select(docs.columns)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near copies."""
+    groups = jaccard_join.similar_texts(docs)
+    return join_counted(docs, stored(groups.filter("doc_id <> component_id").select("doc_id"), "copies"), "doc_id", "left_anti")
+
+
+def source_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents chosen to match the target weights, each of them once at most."""
+    chosen = mixing.mix(docs, max_epochs=1).select("doc_id")
+    return join_counted(docs, stored(chosen, "chosen"), "doc_id", "left_semi")
+
+
+def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Token ids of every document that is left: doc_id, ids."""
+    return bpe.encode(docs)
+
+
+STAGES = [
+    ("quality_rules", quality_rules),
+    ("boilerplate_lines", boilerplate_lines),
+    ("near_duplicates", near_duplicates),
+    ("source_mixture", source_mixture),
+    ("tokens", tokens),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder; each stage's result is stored for the next."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, root), name)
+    return STAGES[-1][1](spark, docs, root)

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerpack.llm import bpe, jaccard_join, perplexity, repeated_text
+from ownerpack.llm import (
+    bpe,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    perplexity,
+    personal_data,
+    repeated_text,
+    url_trust,
+    vector_dedup,
+    web_archive,
+)
+from ownerpack.session import shared_scratch
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +48,44 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that spread over many sources."""
+    return line_dedup.remove_boilerplate(table(spark, root, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its near copies counted and grouped."""
+    return vector_dedup.similar_vectors(table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from archives that store equal payloads once."""
+    path = shared_scratch(spark, "archives")
+    web_archive.write_archives(table(spark, root, "pages"), path)
+    return web_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents chosen for a mixture with target weights, epoch by epoch."""
+    return mixing.mix(table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.remove_personal_data(table(spark, root, "documents")).select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return url_trust.judge_urls(table(spark, root, "pages"))
