@@ -22,8 +22,10 @@ from ownerpack.llm.texthash import chunks
 
 # How a byte-level vocabulary splits text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Fragments of more tokens are merged in sweeps, whose number does not grow with their length.
+_LONG = 100
 # A task forgets the words it has seen when it holds this many.
-_MAX_SEEN = 400_000
+_MAX_SEEN = 1_000_000
 
 
 def default_vocabulary() -> str:
@@ -49,13 +51,11 @@ class ByteBpe(dict):
         for token, i in vocabulary.items():
             if token not in special:
                 self.tokens[i] = bytes(letters[c] for c in token)
-        self.inside = np.zeros((256, 256), bool)
-        for token in self.tokens:
-            self.inside[list(token[:-1]), list(token[1:])] = True
+        self.inside = {pair for token in self.tokens for pair in zip(token, token[1:])}
         self.merges = {}
         for rank, pair in enumerate(merges):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[a], vocabulary[b]] = rank, vocabulary[a + b]
+            self.merges[vocabulary[a], vocabulary[b]] = rank << 32 | vocabulary[a + b]
         self.bytes = [vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         self.special = {text: np.int32(i).tobytes() for text, i in special.items()}
         for text, i in special.items():
@@ -65,28 +65,39 @@ class ByteBpe(dict):
 
     def __missing__(self, word: str) -> bytes:
         data = word.encode()
-        cuts = [0, *(i for i in range(1, len(data)) if not self.inside[data[i - 1], data[i]]), len(data)]
-        ids = [i for a, b in zip(cuts[:-1], cuts[1:]) for i in self.merge(data[a:b])]
+        pairs = list(zip(data, data[1:]))
+        if self.inside.issuperset(pairs):
+            ids = self.merge(data)
+        else:
+            cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in self.inside), len(data)]
+            ids = [i for a, b in zip(cuts, cuts[1:]) for i in self.merge(data[a:b])]
         if len(self) >= _MAX_SEEN:
             self.clear()
         found = self[word] = np.array(ids, np.int32).tobytes()
         return found
 
     def merge(self, fragment: bytes) -> list[int]:
-        """Join the neighbours of the best rank, all of them from left to right, until none can be joined."""
+        """Join the two neighbours of the best rank, the first ones of equals, until none can be joined."""
         ids = [self.bytes[b] for b in fragment]
-        none = (len(self.merges), 0)
-        while len(ids) > 1:
-            ranks = [self.merges.get(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best is none:
-                break
-            joined, i = [], 0
-            while i < len(ids):
-                hit = i < len(ranks) and ranks[i] == best
-                joined.append(best[1] if hit else ids[i])
-                i += 1 + hit
-            ids = joined
+        get, none = self.merges.get, 1 << 62
+        ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != none:
+            if len(ids) > _LONG:  # all such neighbours in one sweep
+                joined, at = [], 0
+                while at < len(ids):
+                    hit = at < len(ranks) and ranks[at] == best
+                    joined.append(best & 0xFFFFFFFF if hit else ids[at])
+                    at += 1 + hit
+                ids = joined
+                ranks = [get(pair, none) for pair in zip(ids, ids[1:])]
+                continue
+            at = ranks.index(best)
+            ids[at:at + 2] = [best & 0xFFFFFFFF]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = get((ids[at - 1], ids[at]), none)
+            if at < len(ranks):
+                ranks[at] = get((ids[at], ids[at + 1]), none)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
