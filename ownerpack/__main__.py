@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 
 from ownerpack import jobs
-from ownerpack.config import RECENT_CUTOFF, SELECTION_THRESHOLD
+from ownerpack.config import MAX_BUNDLE_BYTES, RECENT_CUTOFF, SELECTION_THRESHOLD
 from ownerpack.plans import export as X
 from ownerpack.session import build_session
 
@@ -24,6 +24,8 @@ def main(argv=None) -> None:
     ex.add_argument("--cutoff", default=RECENT_CUTOFF)
     ex.add_argument("--images", default=None,
                     help="flat folder of image files, instead of the assets table")
+    ex.add_argument("--max-bundle-bytes", type=int, default=MAX_BUNDLE_BYTES,
+                    help="users with more text and image bytes are quarantined")
     ex.add_argument("--master", default=None)
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
@@ -37,7 +39,7 @@ def main(argv=None) -> None:
         plan = X.ExportPlan(jobs.load(spark, args.snapshot), args.more_than, args.cutoff)
         if args.images:
             plan.with_image_folder(args.images)
-        result = X.export_bundles(spark, plan, args.out)
+        result = X.export_bundles(spark, plan, args.out, max_bundle_bytes=args.max_bundle_bytes)
         result.summary.show(20, truncate=False)
         print(f"tables of this run: {result.layout.tables}")
     else:

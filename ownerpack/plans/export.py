@@ -300,9 +300,13 @@ class ExportResult:
 
 def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
                    write_tree: bool = True, write_zip: bool = True,
-                   level: int = ZIP_LEVEL, run_id: str | None = None) -> ExportResult:
+                   level: int = ZIP_LEVEL, run_id: str | None = None,
+                   max_bundle_bytes: int = MAX_BUNDLE_BYTES) -> ExportResult:
     """Run the whole export into ``out``.
 
+    Users whose bundle exceeds ``max_bundle_bytes`` are quarantined. The writer
+    streams each bundle, so the limit can be raised for larger ones.
+
     Order of writes: the quarantine table (before any bundle), the bundles
     (folders and zips), then the receipts and the missing-image report.
     Every table goes to ``runs/<run>/`` under ``out``; each is read back
@@ -310,7 +314,7 @@ def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
     """
     layout = sinks.Layout(out.rstrip("/"), run_id or sinks.new_run_id())
     plan.materialise()
-    sizes = reliable_checkpoint(bundle_size_check(plan))
+    sizes = reliable_checkpoint(bundle_size_check(plan, max_bundle_bytes))
     export_preflight(plan, sizes).write.parquet(layout.table("quarantine"))
     quarantine = spark.read.parquet(layout.table("quarantine"))
 

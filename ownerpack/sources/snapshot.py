@@ -19,6 +19,8 @@ from ownerpack.config import REQUIRED_COLUMNS, TABLES
 
 FLAT_LAYOUT = "{root}/{table}.parquet"
 EXPORT_LAYOUT = "{root}/public.{table}/1/*.parquet"
+# Tables that have another name in a database export.
+EXPORT_NAMES = {"app_user": "user"}
 
 
 class MissingColumnError(ValueError):
@@ -26,7 +28,8 @@ class MissingColumnError(ValueError):
 
 
 def table_path(root: str, table: str, layout: str = FLAT_LAYOUT) -> str:
-    return layout.format(root=root.rstrip("/"), table=table)
+    name = EXPORT_NAMES.get(table, table) if layout == EXPORT_LAYOUT else table
+    return layout.format(root=root.rstrip("/"), table=name)
 
 
 def snapshot_scan(spark: SparkSession, root: str, table: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 
 def filesystem(root: str):
     """A pyarrow filesystem and the base path for a local path or a URI.
@@ -14,6 +16,6 @@ def filesystem(root: str):
         root = "file://" + root[len("file:"):]
     elif root.startswith("s3a://"):
         root = "s3://" + root[len("s3a://"):]
-    elif "://" not in root:
-        root = "file://" + root
+    elif "://" not in root:  # a plain path may hold characters that mean something in a URI
+        return pafs.LocalFileSystem(), os.path.abspath(root)
     return pafs.FileSystem.from_uri(root)
