@@ -12,6 +12,7 @@ from ownerpack import jobs
 from ownerpack.config import MAX_BUNDLE_BYTES, RECENT_CUTOFF, SELECTION_THRESHOLD
 from ownerpack.plans import export as X
 from ownerpack.session import build_session
+from ownerpack.sources.snapshot import EXPORT_LAYOUT, FLAT_LAYOUT
 
 
 def main(argv=None) -> None:
@@ -24,6 +25,8 @@ def main(argv=None) -> None:
     ex.add_argument("--cutoff", default=RECENT_CUTOFF)
     ex.add_argument("--images", default=None,
                     help="flat folder of image files, instead of the assets table")
+    ex.add_argument("--database-export", action="store_true",
+                    help="read public.<table>/1/*.parquet instead of <table>.parquet")
     ex.add_argument("--max-bundle-bytes", type=int, default=MAX_BUNDLE_BYTES,
                     help="users with more text and image bytes are quarantined")
     ex.add_argument("--master", default=None)
@@ -36,9 +39,9 @@ def main(argv=None) -> None:
 
     spark = build_session(master=args.master)
     if args.command == "export":
-        plan = X.ExportPlan(jobs.load(spark, args.snapshot), args.more_than, args.cutoff)
-        if args.images:
-            plan.with_image_folder(args.images)
+        layout = EXPORT_LAYOUT if args.database_export else FLAT_LAYOUT
+        plan = X.ExportPlan(jobs.load(spark, args.snapshot, layout), args.more_than, args.cutoff,
+                            image_folder=args.images)
         result = X.export_bundles(spark, plan, args.out, max_bundle_bytes=args.max_bundle_bytes)
         result.summary.show(20, truncate=False)
         print(f"tables of this run: {result.layout.tables}")

@@ -59,7 +59,7 @@ class ExportPlan:
     """The lazily built DataFrames of one export over a snapshot ``t``.
 
     ``assets`` is the image store as ``(file_name, content)``; by default the
-    snapshot's ``assets`` table.
+    snapshot's ``assets`` table, which is not read when ``image_folder`` is given.
     """
 
     t: object
@@ -69,16 +69,19 @@ class ExportPlan:
     assets: DataFrame | None = None
     counts: DataFrame = field(init=False)
     asset_sizes: DataFrame | None = None
+    image_folder: str | None = None
     _facts: DataFrame | None = field(init=False, default=None)
     _selection_stored: bool = field(init=False, default=False)
 
     def __post_init__(self):
+        self.counts = selected_counts(self.t, self.more_than, self.cutoff)
+        if self.image_folder is not None:
+            self.with_image_folder(self.image_folder)
         if self.assets is None:
             self.assets = self.t["assets"]
         if self.asset_sizes is None:
             self.asset_sizes = self.assets.select(
                 "file_name", F.length("content").cast("long").alias("size"))
-        self.counts = selected_counts(self.t, self.more_than, self.cutoff)
 
     def with_image_folder(self, folder: str) -> "ExportPlan":
         """Take image bytes from a flat folder instead of the ``assets`` table.

@@ -67,3 +67,24 @@ def test_roots_with_special_characters(tmp_path, monkeypatch, name):
 def test_database_exports_name_the_user_table_differently():
     paths = {t: table_path("/dump", t, EXPORT_LAYOUT) for t in TABLES}
     assert os.path.dirname(paths["app_user"]) == "/dump/public.user/1" and os.path.dirname(paths["item"]) == "/dump/public.item/1"
+
+
+def test_command_line_exports_a_database_dump_with_an_image_folder(spark, tmp_path):
+    import shutil
+
+    from ownerpack.__main__ import main
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for table in TABLES:
+        if table != "assets":
+            folder = tmp_path / f"dump/public.{'user' if table == 'app_user' else table}/1"
+            folder.mkdir(parents=True)
+            shutil.copy(f"{root}/{table}.parquet", folder / "part-0.parquet")
+    images = tmp_path / "images"
+    images.mkdir()
+    for name, content in spark.read.parquet(f"{root}/assets.parquet").collect():
+        (images / name).write_bytes(content)
+    main(["export", str(tmp_path / "dump"), str(tmp_path / "out"), "--database-export", "--images", str(images)])
+    folders, zips = (sorted(os.listdir(tmp_path / "out" / x)) for x in ("unzipped", "zipped"))
+    assert folders and zips == sorted(f"{x}.zip" for x in folders)
+    assert any((tmp_path / "out/unzipped").glob("*/images/*"))
