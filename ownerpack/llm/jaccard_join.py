@@ -17,11 +17,17 @@ price of one comparison per text. Then only members of one list that are still
 in different components are compared. Each candidate pair is first held against a
 bit table per set, whose differing bits are a lower bound of the differing
 elements; what passes is verified on the whole sets.
+
+A set that takes part in many pairs does not move once per pair. Sets that
+candidate pairs connect form families, and a family moves together to the task
+that verifies its pairs. Large families are cut into chunks, and each pair of
+chunks is verified on its own.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +48,8 @@ CELLS = 1 << 20
 _PARTS = 16
 # Least bits of a set's parity table; larger sets have at least two bits an element.
 _PARITY_BITS = 1024
+# Shingles that a task should hold of one chunk of a family, 8 bytes each.
+_CHUNK_SHINGLES = 2_000_000
 # Sets above this size never take the light way, whatever the costs.
 _MAX_LIGHT = 200
 
@@ -173,27 +181,40 @@ def _similar_pairs(texts: DataFrame, tables: DataFrame, pairs: DataFrame,
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())],
                                              ["doc_id", "shingles"])
 
-    def verify(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def similar(x, y):
+        both = np.sort(np.concatenate((x, y)))
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+    def verify(moved, candidates):
+        found = defaultdict(list)  # an id can stand for several texts
+        for i, x in zip(moved.column("doc_id").to_pylist(), moved.column("shingles")):
+            found[i].append(np.frombuffer(x.as_py(), np.uint64))
+        keep = [any(similar(x, y) for x in found[a] for y in found[b])
+                for a, b in zip(candidates.column("a").to_pylist(), candidates.column("b").to_pylist())]
+        return candidates.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stored(
         pairs.join(tables.select(F.col("doc_id").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("n")), "a")
         .join(tables.select(F.col("doc_id").alias("b"), F.col("parity").alias("y"), F.col("n_shingles").alias("m")), "b")
         .select("a", "b", "x", "y", F.expr("n + m").alias("n"))
         .mapInArrow(plausible, "a long, b long"), "plausible")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    found = stored(join_counted(texts, wanted, "doc_id", "left_semi")
-                   .mapInArrow(sets, "doc_id long, shingles binary"), "sets")
-    return (pairs.join(found.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(found.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(verify, "a long, b long"))
+    sizes = tables.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
+    families = stored(components(pairs).join(sizes, "node"), "families")
+    groups = (families.agg(F.sum("n_shingles")).first()[0] or 0) // _CHUNK_SHINGLES + 1
+    chunks_of = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _CHUNK_SHINGLES).alias("chunks"))
+    places = stored(families.join(chunks_of, "component").select(
+        "node", F.pmod(F.xxhash64("component"), F.lit(groups)).alias("part"),
+        F.pmod(F.xxhash64("node"), "chunks").alias("chunk")), "places")
+    pairs = stored(
+        pairs.join(places.select(F.col("node").alias("a"), "part", F.col("chunk").alias("i")), "a")
+        .join(places.select(F.col("node").alias("b"), F.col("chunk").alias("j")), "b")
+        .select("a", "b", F.struct("part", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).alias("cell")), "placed")
+    wanted = stored(pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    found = (join_counted(texts, places.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+             .mapInArrow(sets, "doc_id long, shingles binary"))
+    return (wanted.join(found, "doc_id").groupBy("cell")
+            .cogroup(pairs.groupBy("cell")).applyInArrow(verify, "a long, b long"))
 
 
 def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from ownerpack.llm import jaccard_join
 from ownerpack.llm.components import components
 from ownerpack.llm.jaccard_join import similar_texts
 from ownerpack.llm.vector_dedup import similar_vectors
@@ -35,7 +37,9 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 61)} | {200: 200, 201: 200}
 
 
-def test_similar_texts_equal_brute_force(spark):
+@pytest.mark.parametrize("chunk", [300, 2_000_000])
+def test_similar_texts_equal_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(jaccard_join, "_CHUNK_SHINGLES", chunk)
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = [None, "", " \n\t ", "one", "ONE", "one two three four five", "x" * 200_000]
@@ -80,3 +84,10 @@ def test_similar_vectors_equal_brute_force(spark):
 def test_empty_tables(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_repeated_ids_keep_the_links_of_every_text(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words[:150])), (2, " ".join(words[200:])), (2, " ".join(words[:149])), (3, " ".join(words[201:]))]
+    got = {tuple(r) for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 146, 1), (2, 196, 1), (2, 145, 1), (3, 195, 1)}
