@@ -18,10 +18,10 @@ in different components are compared. Each candidate pair is first held against
 bit table per set, whose differing bits are a lower bound of the differing
 elements; what passes is verified on the whole sets.
 
-A set that takes part in many pairs does not move once per pair. Sets that
-candidate pairs connect form families, and a family moves together to the task
-that verifies its pairs. Large families are cut into chunks, and each pair of
-chunks is verified on its own.
+A set that takes part in many pairs does not move once per pair. Sets whose
+smallest candidate partner is the same form a family, which has one place; large
+families are cut into chunks with a place each. A task verifies all pairs between
+two places, so a set moves once for every place that holds partners of it.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ _PARTS = 16
 # Least bits of a set's parity table; larger sets have at least two bits an element.
 _PARITY_BITS = 1024
 # Shingles that a task should hold of one chunk of a family, 8 bytes each.
-_CHUNK_SHINGLES = 2_000_000
+_CHUNK_SHINGLES = 8_000_000
 # Sets above this size never take the light way, whatever the costs.
 _MAX_LIGHT = 200
 
@@ -189,7 +189,7 @@ def _similar_pairs(texts: DataFrame, tables: DataFrame, pairs: DataFrame,
     def verify(moved, candidates):
         found = defaultdict(list)  # an id can stand for several texts
         for i, x in zip(moved.column("doc_id").to_pylist(), moved.column("shingles")):
-            found[i].append(np.frombuffer(x.as_py(), np.uint64))
+            found[i].append(np.frombuffer(x.as_buffer(), np.uint64))
         keep = [any(similar(x, y) for x in found[a] for y in found[b])
                 for a, b in zip(candidates.column("a").to_pylist(), candidates.column("b").to_pylist())]
         return candidates.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -200,16 +200,18 @@ def _similar_pairs(texts: DataFrame, tables: DataFrame, pairs: DataFrame,
         .select("a", "b", "x", "y", F.expr("n + m").alias("n"))
         .mapInArrow(plausible, "a long, b long"), "plausible")
     sizes = tables.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
-    families = stored(components(pairs).join(sizes, "node"), "families")
+    families = stored(
+        pairs.union(pairs.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+        .join(sizes, "node").select("node", "n_shingles", F.least("node", "least").alias("family")), "families")
     groups = (families.agg(F.sum("n_shingles")).first()[0] or 0) // _CHUNK_SHINGLES + 1
-    chunks_of = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _CHUNK_SHINGLES).alias("chunks"))
-    places = stored(families.join(chunks_of, "component").select(
-        "node", F.pmod(F.xxhash64("component"), F.lit(groups)).alias("part"),
-        F.pmod(F.xxhash64("node"), "chunks").alias("chunk")), "places")
+    cuts = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _CHUNK_SHINGLES).alias("chunks"))
+    places = stored(families.join(cuts, "family").select("node", F.struct(
+        F.pmod(F.xxhash64("family"), F.lit(groups)).alias("group"),
+        F.pmod(F.xxhash64("node"), "chunks").alias("chunk")).alias("place")), "places")
     pairs = stored(
-        pairs.join(places.select(F.col("node").alias("a"), "part", F.col("chunk").alias("i")), "a")
-        .join(places.select(F.col("node").alias("b"), F.col("chunk").alias("j")), "b")
-        .select("a", "b", F.struct("part", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).alias("cell")), "placed")
+        pairs.join(places.select(F.col("node").alias("a"), F.col("place").alias("x")), "a")
+        .join(places.select(F.col("node").alias("b"), F.col("place").alias("y")), "b")
+        .select("a", "b", F.struct(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).alias("cell")), "placed")
     wanted = stored(pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     found = (join_counted(texts, places.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
              .mapInArrow(sets, "doc_id long, shingles binary"))

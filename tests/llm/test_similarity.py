@@ -37,7 +37,7 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 61)} | {200: 200, 201: 200}
 
 
-@pytest.mark.parametrize("chunk", [300, 2_000_000])
+@pytest.mark.parametrize("chunk", [300, 8_000_000])
 def test_similar_texts_equal_brute_force(spark, monkeypatch, chunk):
     monkeypatch.setattr(jaccard_join, "_CHUNK_SHINGLES", chunk)
     rng = random.Random(3)
