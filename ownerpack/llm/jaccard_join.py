@@ -14,9 +14,10 @@ A size-aware join with a light and a heavy way to find candidates:
 Lists are not expanded into all pairs at once. First each text is compared with
 the first text of its lists, which unites large groups of near copies at the
 price of one comparison per text. Then only members of one list that are still
-in different components are compared. Each candidate pair is first held against a
-bit table per set, whose differing bits are a lower bound of the differing
-elements; what passes is verified on the whole sets.
+in different components are compared. Sets whose sizes alone rule out the similarity
+never become a pair. Each other pair is first held against a bit table per set,
+whose differing bits are a lower bound of the differing elements; what passes is
+verified on the whole sets.
 
 A set that takes part in many pairs does not move once per pair. Sets whose
 smallest candidate partner is the same form a family, which has one place; large
@@ -32,7 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -119,6 +120,11 @@ def _least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _sizes_fit(n: str, m: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar: the smaller one holds at most all they share."""
+    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
+
+
 def _profile(shingle_words: int):
     """Per text: set size and fingerprint. Per task: approximate counts of all shingles."""
     def run(batches):
@@ -252,30 +258,35 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
 
     def keys(batches):
         for part in chunks(batches):
-            found = [shared.value.keys(s) for s in shingle_sets(part.column("text"), shingle_words)]
+            found, size = [], []
+            for s in shingle_sets(part.column("text"), shingle_words):
+                found.append(shared.value.keys(s))
+                size.append(len(s))
             count = [len(x) for x in found]
             ids = np.repeat(part.column("doc_id").to_numpy(), count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "doc_id"])
+                [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids),
+                 pa.array(np.repeat(np.array(size, np.int64), count))], ["key", "doc_id", "n"])
 
     lists = Window.partitionBy("key")
-    entries = stored(distinct_texts.mapInArrow(keys, "key long, doc_id long")
-                     .select("key", "doc_id", F.min("doc_id").over(lists).alias("head"),
+    entries = stored(distinct_texts.mapInArrow(keys, "key long, doc_id long, n long")
+                     .select("key", "doc_id", "n", F.min(F.struct("doc_id", "n")).over(lists).alias("head"),
                              F.max("doc_id").over(lists).alias("last"))
-                     .filter("head < last").select("key", "doc_id", "head"), "entries")
-    tried = stored(entries.filter("doc_id <> head")
-                   .select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
+                     .filter("head.doc_id < last").select("key", "doc_id", "n", "head"), "entries")
+    tried = stored(entries.filter("doc_id <> head.doc_id").filter(_sizes_fit("n", "head.n", percent))
+                   .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
     links = stored(_similar_pairs(texts, sizes, tried, shingle_words, percent), "similar")
     groups = stored(components(links), "groups")
 
     # What is left: members of one list that the first comparison did not unite.
     labelled = (entries.join(groups, entries.doc_id == groups.node, "left")
-                .select("key", "doc_id", F.coalesce("component", "doc_id").alias("label")))
+                .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("label")))
     open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .filter("low < high").select("key"))
     rest = stored(labelled.join(open_keys, "key"), "rest")
     left, right = rest.alias("l"), rest.alias("r")
     more = (left.join(right, F.expr("l.key = r.key and l.doc_id < r.doc_id and l.label <> r.label"))
+            .filter(_sizes_fit("l.n", "r.n", percent))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = _similar_pairs(texts, sizes, more, shingle_words, percent)
