@@ -14,10 +14,11 @@ A size-aware join with a light and a heavy way to find candidates:
 Lists are not expanded into all pairs at once. First each text is compared with
 the first text of its lists, which unites large groups of near copies at the
 price of one comparison per text. Then only members of one list that are still
-in different components are compared. Sets whose sizes alone rule out the similarity
-never become a pair. Each other pair is first held against a bit table per set,
-whose differing bits are a lower bound of the differing elements; what passes is
-verified on the whole sets.
+in different components are compared. The first key that two sets share comes before
+all else they share, so its places in both orders bound the intersection; sets
+that no key allows to be similar never become a pair. Each other pair is first held
+against a bit table per set, whose differing bits are a lower bound of the
+differing elements; what passes is verified on the whole sets.
 
 A set that takes part in many pairs does not move once per pair. Sets whose
 smallest candidate partner is the same form a family, which has one place; large
@@ -63,20 +64,23 @@ class Prefixes:
     light_size: int
     percent: int
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of a set, and how many elements it can share with a set whose first common key this is."""
         n = len(shingles)
         needed = -(-self.percent * n // 100)
         level = self.level[(shingles >> np.uint64(20)) % np.uint64(len(self.level))]
         ordered = shingles[np.argsort(level, kind="stable")]
-        found = []
+        found, most = [], []
         if n <= self.light_size:
             head = ordered[:n - needed + 2]
             i, j = np.triu_indices(len(head), 1)
             low, high = np.minimum(head[i], head[j]), np.maximum(head[i], head[j])
             found.append(mix(low * np.uint64(3) + mix(high)))
+            most.append(n - j + 1)
         if n * 100 > self.light_size * self.percent:
             found.append(ordered[:n - needed + 1])
-        return np.concatenate(found)
+            most.append(n - np.arange(len(found[-1])))
+        return np.concatenate(found), np.concatenate(most)
 
 
 def light_boundary(sizes: dict[int, int], repetition: float, percent: int) -> int:
@@ -120,9 +124,9 @@ def _least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _sizes_fit(n: str, m: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar: the smaller one holds at most all they share."""
-    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two entries of one list allow their sets to be similar, by size ``n`` and ``most`` shared elements."""
+    return F.expr(f"{100 + percent} * least({x}most, {y}most) >= {percent} * ({x}n + {y}n)")
 
 
 def _profile(shingle_words: int):
@@ -258,35 +262,39 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
 
     def keys(batches):
         for part in chunks(batches):
-            found, size = [], []
+            found, most, size = [], [], []
             for s in shingle_sets(part.column("text"), shingle_words):
-                found.append(shared.value.keys(s))
+                key, bound = shared.value.keys(s)
+                found.append(key)
+                most.append(bound)
                 size.append(len(s))
             count = [len(x) for x in found]
             ids = np.repeat(part.column("doc_id").to_numpy(), count)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids),
-                 pa.array(np.repeat(np.array(size, np.int64), count))], ["key", "doc_id", "n"])
+                 pa.array(np.repeat(np.array(size, np.int64), count)), pa.array(np.concatenate(most))],
+                ["key", "doc_id", "n", "most"])
 
     lists = Window.partitionBy("key")
-    entries = stored(distinct_texts.mapInArrow(keys, "key long, doc_id long, n long")
-                     .select("key", "doc_id", "n", F.min(F.struct("doc_id", "n")).over(lists).alias("head"),
+    entries = stored(distinct_texts.mapInArrow(keys, "key long, doc_id long, n long, most long")
+                     .select("key", "doc_id", "n", "most",
+                             F.min(F.struct("doc_id", "n", "most")).over(lists).alias("head"),
                              F.max("doc_id").over(lists).alias("last"))
-                     .filter("head.doc_id < last").select("key", "doc_id", "n", "head"), "entries")
-    tried = stored(entries.filter("doc_id <> head.doc_id").filter(_sizes_fit("n", "head.n", percent))
+                     .filter("head.doc_id < last").select("key", "doc_id", "n", "most", "head"), "entries")
+    tried = stored(entries.filter("doc_id <> head.doc_id").filter(_may_link("", "head.", percent))
                    .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
     links = stored(_similar_pairs(texts, sizes, tried, shingle_words, percent), "similar")
     groups = stored(components(links), "groups")
 
     # What is left: members of one list that the first comparison did not unite.
     labelled = (entries.join(groups, entries.doc_id == groups.node, "left")
-                .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("label")))
+                .select("key", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("label")))
     open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .filter("low < high").select("key"))
     rest = stored(labelled.join(open_keys, "key"), "rest")
     left, right = rest.alias("l"), rest.alias("r")
     more = (left.join(right, F.expr("l.key = r.key and l.doc_id < r.doc_id and l.label <> r.label"))
-            .filter(_sizes_fit("l.n", "r.n", percent))
+            .filter(_may_link("l.", "r.", percent))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = _similar_pairs(texts, sizes, more, shingle_words, percent)
