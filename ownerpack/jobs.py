@@ -191,17 +191,17 @@ def approx_distinct_assets(spark, root) -> DataFrame:
 
 def bundle_entries(spark, root) -> DataFrame:
     """Every file of every bundle with its path and bytes."""
-    return X.bundle_entries(plan_for(spark, root))
+    return X.bundle_entries(plan_for(spark, root).materialise())
 
 
 def bundle_size_check(spark, root) -> DataFrame:
     """Per selected user: item and image counts and bytes, and whether the bundle is too large."""
-    return X.bundle_size_check(plan_for(spark, root))
+    return X.bundle_size_check(plan_for(spark, root).materialise())
 
 
 def export_preflight(spark, root) -> DataFrame:
     """Selected users the export must skip, with the reason for each."""
-    return X.export_preflight(plan_for(spark, root))
+    return X.export_preflight(plan_for(spark, root).materialise())
 
 
 # Audits ----------------------------------------------------------------
@@ -284,9 +284,10 @@ def write_bundle_tree(spark, root, out: str | None = None) -> DataFrame:
 
 def zip_bundles(spark, root, out: str | None = None) -> DataFrame:
     """Write the zips and return each archive's bytes."""
-    plan = plan_for(spark, root)
+    plan = plan_for(spark, root).materialise()
     layout = sinks.Layout(_out(spark, out).rstrip("/"), sinks.new_run_id())
-    quarantine = X.export_preflight(plan)
+    X.export_preflight(plan).write.parquet(layout.table("quarantine"))
+    quarantine = spark.read.parquet(layout.table("quarantine"))
     exported = plan.restrict(plan.counts.select("id").join(
         quarantine.select(F.col("user_id").alias("id")), "id", "left_anti"))
     written = sinks.write_bundles(X.bundle_parts(exported), layout, write_tree=False,

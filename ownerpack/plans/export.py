@@ -36,7 +36,7 @@ from ownerpack.operators.counts import SELECTED_USERS_CTE, selected_counts
 from ownerpack.operators.items import EXPORT_ITEMS_CTE, user_items
 from ownerpack.operators.profiles import profile_record
 from ownerpack.plans import sinks
-from ownerpack.session import reliable_checkpoint
+from ownerpack.session import reliable_checkpoint, shared_scratch
 from ownerpack.sources.assets import named_file_sizes, read_named_files
 
 
@@ -119,11 +119,15 @@ class ExportPlan:
     def materialise(self) -> "ExportPlan":
         """Cut lineage after the selection and after the item joins.
 
-        Every later step reads these two checkpoints instead of joining the
-        item and placement tables again.
+        Every later step reads the two stored results instead of joining the
+        item and placement tables again. The per-item table is Parquet, so
+        steps that need only sizes or links do not read the items' JSON.
         """
         self.materialise_selection()
-        self._facts = reliable_checkpoint(item_facts(self.items, self.prefix))
+        facts = item_facts(self.items, self.prefix)
+        path = shared_scratch(facts.sparkSession, "item-facts")
+        facts.write.parquet(path)
+        self._facts = facts.sparkSession.read.schema(facts.schema).parquet(path)
         return self
 
     @property

@@ -45,3 +45,9 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("job", [jobs.bundle_entries, jobs.bundle_size_check, jobs.export_preflight, jobs.zip_bundles])
+def test_bundle_jobs_join_the_items_once(spark, job):
+    """The returned plan reads the stored per-item table, never the revisions again."""
+    assert not any("item_revision" in name for name in job(spark, snapshot_dir("sf0.001")).inputFiles())
