@@ -28,6 +28,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # How far the band reaches beyond the quartiles, in distances between them.
 BAND = 5.0
+# Least distance between the quartiles that counts; few texts or texts of one origin can score almost alike.
+MIN_SPREAD = 0.02
 SYMBOLS = b"#*$%&|<>"
 _MERGE_AT = 6_000_000
 
@@ -167,14 +169,16 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     A text fails the base rules with fewer than 50 words or when more than half
     of its words stand in repeated windows of three words. The band of a
     language reaches ``band`` interquartile distances beyond the quartiles of
-    the log-perplexities of its texts that pass the base rules.
+    the log-perplexities of its texts that pass the base rules. Copies of a text
+    count once there, however many they are.
 
     A null text counts as empty. Null languages form a language of their own.
     Texts shorter than an n-gram have a null perplexity and fail the base
     rules. Every input row gives one row; other columns are ignored.
     """
     python_tasks(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang",
+                       F.xxhash64("text").alias("digest"))
     model = docs.sparkSession.sparkContext.broadcast(train(docs))
 
     def score(batches):
@@ -186,21 +190,22 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
             count = np.diff(first)
             mean = np.divide(-np.diff(sums[first]), count, out=np.zeros(len(count)), where=count > 0)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("lang"), *map(pa.array, text_counts(texts).values()),
+                [part.column("doc_id"), part.column("lang"), part.column("digest"), *map(pa.array, text_counts(texts).values()),
                  pa.array(mean, mask=count == 0)],
-                ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                ["doc_id", "lang", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  "log_perplexity"])
 
     scored = stored(docs.mapInArrow(
-        score, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-               "n_repeat_words long, log_perplexity double")
+        score, "doc_id long, lang string, digest long, n_words long, word_chars long, n_symbols long, "
+               "n_dup_lines long, n_repeat_words long, log_perplexity double")
         .withColumn("base_failed", F.expr(
             f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")), "scored")
     language = F.coalesce("lang", F.lit(""))
-    bands = (scored.filter("not base_failed").groupBy(language.alias("language"))
+    reach = band * F.greatest(F.expr("q[1] - q[0]"), F.lit(MIN_SPREAD))
+    bands = (scored.filter("not base_failed").groupBy(language.alias("language"), "digest")
+             .agg(F.min("log_perplexity").alias("log_perplexity")).groupBy("language")
              .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
-             .select("language", F.expr(f"q[0] - {band} * (q[1] - q[0])").alias("low"),
-                     F.expr(f"q[1] + {band} * (q[1] - q[0])").alias("high")))
+             .select("language", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high")))
     return (scored.join(bands, language == F.col("language"), "left")
             .withColumn("kept", F.expr("not base_failed and coalesce(log_perplexity between low and high, true)"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

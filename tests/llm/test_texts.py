@@ -89,6 +89,15 @@ def test_quality_counts_and_verdict(spark):
     assert not got[len(texts) - 1].kept and not got[len(texts) - 2].kept
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in ("wa", "sto", "li", "hou", "ri") for b in ("ter", "ne", "ght", "se", "ver")]
+    own = [" ".join(rng.choices(words, k=200)) for _ in range(41)]
+    got = judge_quality(documents(spark, own[:40] + own[40:] * 160)).collect()
+    assert not any(r.base_failed for r in got)
+    assert [r.doc_id for r in got if not r.kept] == []
+
+
 def test_personal_data_forms():
     def found(text):
         return [(k, text[a:b]) for k, a, b in find_personal(text.encode())]
