@@ -8,7 +8,7 @@ import pytest
 from ownerpack.llm import jaccard_join
 from ownerpack.llm.components import components
 from ownerpack.llm.jaccard_join import similar_texts
-from ownerpack.llm.vector_dedup import similar_vectors
+from ownerpack.llm.vector_dedup import nearest_cells, similar_vectors
 
 
 def groups(ids, linked):
@@ -81,6 +81,21 @@ def test_similar_vectors_equal_brute_force(spark):
     assert got == {i: (links[i], want[i], want[i] == i) for i in range(len(rows))}
 
 
+def test_cells_are_the_nearest_lattice_points():
+    x = np.random.default_rng(7).uniform(-0.5, 0.5, (300, 8))
+    x[:2] = [(.6, .45, .02, .02, .1, .1, .1, .1), (.48, .51, -.02, -.02, .1, .1, .1, .1)]
+    near = np.stack(np.meshgrid(*[(-1, 0, 1)] * 8), axis=-1).reshape(-1, 8)
+    halves = np.stack(np.meshgrid(*[(-0.5, 0.5)] * 8), axis=-1).reshape(-1, 8)
+    for shift, points in ((0, near), (1, halves)):
+        points = points[(points - shift / 2).sum(axis=1) % 2 == 0]
+        best = np.sort(((x[:, None] - points) ** 2).sum(axis=2), axis=1)[:, :2]
+        found = nearest_cells(x, 4)
+        found = found[found[:, :, 0] % 2 == shift].reshape(-1, 2, 8) / 2
+        assert np.allclose(np.sort(((found - x[:, None]) ** 2).sum(axis=2), axis=1), best)
+    first, second = ({tuple(c) for c in cells} for cells in nearest_cells(x[:2], 2).tolist())
+    assert first & second
+
+
 def test_empty_tables(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
