@@ -1,8 +1,9 @@
 """Judge page addresses by rules and, where none fits, by the trust of their host.
 
-Trust flows from hosts that the rules allow along links; distrust flows from
-blocked hosts against the links, to those that link to them. Both are
-personalised PageRank over host edges, computed with joins and aggregations.
+Trust flows from hosts that the rules allow along links, as in personalised
+PageRank. Distrust flows from blocked hosts against the links: a host takes on
+the mean distrust of the hosts it links to, however many others link there.
+Both are computed over host edges with joins and aggregations.
 """
 
 from __future__ import annotations
@@ -56,10 +57,9 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     ``seeds`` has the same columns. Every seed keeps its own weight, so scores
     do not shrink as the graph grows.
     """
-    flows = (edges.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"))
-             .union(edges.select(F.lit("distrust"), "to_host", "from_host")))
-    out = flows.groupBy("kind", "host").agg(F.count("*").alias("links"))
-    flows = stored(flows.join(out, ["kind", "host"]), "flows")
+    edges = edges.join(edges.groupBy("from_host").agg(F.count("*").alias("links")), "from_host")
+    flows = stored(edges.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
+                   .union(edges.select(F.lit("distrust"), "to_host", "from_host", "links")), "flows")
     start = seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
     scores = stored(start, "scores")
     for _ in range(MAX_STEPS if flows.take(1) else 0):

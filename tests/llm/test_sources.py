@@ -53,6 +53,15 @@ def test_distrust_flows_against_links(spark):
     assert abs(got["farm"].distrust - 0.1275) < 1e-9 and abs(got["farm"].trust - 0.06375) < 1e-9
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    links = {f"farm{i}": ["bad"] for i in range(6)} | {"list": ["bad", "blog", "far"], "blog": [], "far": [], "bad": []}
+    rows = [(i, f"http://{host}/", "".join(f'<a href="http://{x}/p">' for x in to), 0, "") for i, (host, to) in enumerate(links.items())]
+    rules = rule_table(spark, [("bad", "/", "block")])
+    got = {r.host: r for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert {h for h, r in got.items() if r.verdict == "block"} == {"bad", *(f"farm{i}" for i in range(6))}
+    assert abs(got["farm3"].distrust - 0.1275) < 1e-9 and abs(got["list"].distrust - 0.0425) < 1e-9
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "x", 10), ("a", "en", "y", 1000), ("a", "de", "x", 1000), ("b", "en", "x", 50)],
