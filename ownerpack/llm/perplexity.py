@@ -2,10 +2,10 @@
 
 The language model works on byte n-grams with modified Kneser-Ney smoothing.
 Spark counts the n-grams of every text, by language, and derives all orders and
-their probabilities with joins. Tasks look the logarithms up in a sorted array of
-n-gram hashes with a fixed number of slots. A text whose perplexity lies outside
-the band of its language is rejected: above it stands gibberish, below it
-endless repetition.
+their probabilities with joins. Every n-gram keeps its own: tasks look those of
+the most frequent ones up in a sorted array, and the rest of each text is joined
+with the table of the others. A text whose perplexity lies outside the band of
+its language is rejected: above it stands gibberish, below it endless repetition.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerpack.llm.shared import python_tasks, stored
+from ownerpack.llm.shared import join_counted, python_tasks, stored
 from ownerpack.llm.texthash import SPACES, Texts, chunks, window_hashes
 
 ORDER = 5
-# Slots of the hashed model, a prime. It bounds the broadcast model to 12 bytes each.
-SLOTS = 8_388_593
+# N-grams that tasks hold in memory at most, 12 bytes each. None of the others is frequent enough to skew a join.
+IN_MEMORY = 4_000_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # How far the band reaches beyond the quartiles, in distances between them.
@@ -36,10 +36,15 @@ _MERGE_AT = 6_000_000
 
 @dataclass(frozen=True)
 class Model:
-    """Sorted slots of the n-grams seen and the logarithms of their probabilities."""
+    """Logarithms of the probabilities of all n-grams seen.
 
-    slots: np.ndarray
+    ``grams`` and ``logs`` are sorted arrays of the most frequent ones, with a
+    last entry above all n-grams; ``others`` is a table of the rest: gram, log.
+    """
+
+    grams: np.ndarray
     logs: np.ndarray
+    others: DataFrame
 
 
 def _grams(texts: Texts, languages: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +120,19 @@ def train(docs: DataFrame) -> Model:
     found = None
     for order in range(1, ORDER + 1):
         found = _smoothed(orders[order], order, found)
-    slot = F.pmod(F.shiftleft("language", 8 * ORDER).bitwiseOR(F.col("gram")), F.lit(SLOTS)).cast("int")
-    table = (found.groupBy(slot.alias("slot"))
-             .agg((F.sum(F.col("n") * F.log("p")) / F.sum("n")).cast("float").alias("log")).toArrow())
-    slots, logs = (table.column(i).to_numpy() for i in (0, 1))
-    order = np.argsort(slots)
-    return Model(slots[order], logs[order])
+    table = stored(found.select(F.shiftleft("language", 8 * ORDER).bitwiseOR(F.col("gram")).alias("gram"),
+                                F.log("p").cast("float").alias("log"), F.length(F.bin("n")).alias("bits")), "model")
+    least, size = 64, 0  # the smallest count, in binary digits, of an n-gram held in memory
+    for bits, n in sorted(table.groupBy("bits").count().collect(), reverse=True):
+        size += n
+        if size > IN_MEMORY:
+            break
+        least = bits
+    frequent = table.filter(F.col("bits") >= least).select("gram", "log").toArrow()
+    grams, logs = (frequent.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(grams)
+    return Model(np.append(grams[order], np.iinfo(np.int64).max), np.append(logs[order], np.float32(0)),
+                 table.filter(F.col("bits") < least).select("gram", "log"))
 
 
 def _duplicates(text: bytes) -> int:
@@ -179,27 +191,34 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     python_tasks(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang",
                        F.xxhash64("text").alias("digest"))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs))
+    model = train(docs)
+    frequent = docs.sparkSession.sparkContext.broadcast((model.grams, model.logs))
 
     def score(batches):
+        known, logs = frequent.value
         for part in chunks(batches):
             texts = Texts(part.column("text"))
             grams, first = _grams(texts, part.column("lang").to_pylist())
-            where = np.searchsorted(model.value.slots, (grams % SLOTS).astype(np.int32))
-            sums = np.concatenate(([0.0], np.cumsum(model.value.logs[where], dtype=np.float64)))
-            count = np.diff(first)
-            mean = np.divide(-np.diff(sums[first]), count, out=np.zeros(len(count)), where=count > 0)
+            where = np.searchsorted(known, grams)
+            other = known[where] != grams
+            sums = np.concatenate(([0.0], np.cumsum(np.where(other, 0, logs[where]), dtype=np.float64)))
+            others = np.concatenate(([0], np.cumsum(other)))[first].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("lang"), part.column("digest"), *map(pa.array, text_counts(texts).values()),
-                 pa.array(mean, mask=count == 0)],
+                 pa.array(np.diff(first)), pa.array(np.diff(sums[first])), pa.ListArray.from_arrays(others, grams[other])],
                 ["doc_id", "lang", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                 "log_perplexity"])
+                 "n_grams", "log", "others"])
 
-    scored = stored(docs.mapInArrow(
+    counted = stored(docs.mapInArrow(
         score, "doc_id long, lang string, digest long, n_words long, word_chars long, n_symbols long, "
-               "n_dup_lines long, n_repeat_words long, log_perplexity double")
+               "n_dup_lines long, n_repeat_words long, n_grams long, log double, others array<long>")
+        .withColumn("row", F.monotonically_increasing_id())
         .withColumn("base_failed", F.expr(
-            f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")), "scored")
+            f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")), "counted")
+    rest = stored(counted.select("row", F.explode("others").alias("gram")).join(model.others, "gram")
+                  .groupBy("row").agg(F.sum("log").alias("rest")), "rest")
+    scored = join_counted(counted.drop("others"), rest, "row", "left").withColumn(
+        "log_perplexity", F.expr("case when n_grams > 0 then -(log + coalesce(rest, 0)) / n_grams end"))
     language = F.coalesce("lang", F.lit(""))
     reach = band * F.greatest(F.expr("q[1] - q[0]"), F.lit(MIN_SPREAD))
     bands = (scored.filter("not base_failed").groupBy(language.alias("language"), "digest")
