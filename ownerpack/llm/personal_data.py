@@ -6,6 +6,9 @@ pointwise mutual information reaches the information content of the address
 itself. A word that always stands by one address discloses all of it; "contact"
 stands by many and discloses nothing. Words above the threshold are generalised
 wherever they occur.
+
+Most addresses are rare, so the same is asked of groups of them: all addresses
+of a mail domain, and all of a kind.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR_WORDS = 8
 # Share of an address's information content at which a word discloses it.
 DISCLOSURE = 0.95
-# Different surroundings in which word and address must meet; fewer are no evidence.
-MIN_CONTEXTS = 5
+# Chance that a word meets an address once more by coincidence, at least; the first meeting says nothing.
+COINCIDENCE = 0.25
 
 _LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -77,8 +80,17 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, end, range_hash(prefix_sums(texts.data, True), start, end).view(np.int64)
 
 
+def _entity(kind: int, name: bytes) -> int:
+    """Hash of an address, of a mail domain (from its @ on) or, without a name, of a kind."""
+    value = np.frombuffer(bytes([kind]) + name, np.uint8)
+    return int(range_hash(prefix_sums(value), np.array([0]), np.array([len(value)])).view(np.int64)[0])
+
+
 def _surroundings(batches):
-    """One row per text, find and word near it: entity, word, context. The find itself counts as a word."""
+    """One row per text, entity found and word near it: entity, word, context.
+
+    Entities are the finds, their mail domains and their kinds. Each counts as a word near itself.
+    """
     for part in chunks(batches):
         texts = Texts(part.column("text"))
         raw, at = texts.data.tobytes(), texts.bounds.tolist()
@@ -90,11 +102,11 @@ def _surroundings(batches):
                 if words is None:
                     start, end, words = _words(texts)
                     first = np.searchsorted(start, texts.bounds)
-                value = np.frombuffer(bytes([kind]) + text[s:e].lower(), np.uint8)
-                entity = int(range_hash(prefix_sums(value), np.array([0]), np.array([len(value)])).view(np.int64)[0])
                 i, j = np.searchsorted(end, a + s, "right"), np.searchsorted(start, a + e)
-                near.setdefault((doc, entity), set()).update(
-                    words[max(first[doc], i - NEAR_WORDS):i].tolist(), words[j:min(first[doc + 1], j + NEAR_WORDS)].tolist())
+                around = (*words[max(first[doc], i - NEAR_WORDS):i].tolist(), *words[j:min(first[doc + 1], j + NEAR_WORDS)].tolist())
+                value = text[s:e].lower()
+                for name in {value, value[value.find(b"@"):] if kind == 0 else b"", b""}:
+                    near.setdefault((doc, _entity(kind, name)), set()).update(around)
         rows = []
         for (_, entity), found in near.items():
             context = reduce(xor, found, 0)
@@ -103,16 +115,18 @@ def _surroundings(batches):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["entity", "word", "context"])
 
 
-def disclosing_words(texts: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
-    """Hashes of the words that reveal an address: column ``word``.
+def disclosing_words(texts: DataFrame, disclosure: float, coincidence: float) -> DataFrame:
+    """Hashes of the words that reveal an address or a group of them: column ``word``.
 
     ``texts`` has ``doc_id`` and ``text``. Repeated surroundings, as in copies,
-    count as one context but as many documents.
+    count as one context but as many documents. The share of a word's documents
+    in which it stands by the address is smoothed: the fewer contexts they have
+    in common, the closer it is to the address's share of all documents.
     """
     pairs = stored(texts.mapInArrow(_surroundings, "entity long, word long, context long")
                    .groupBy("entity", "word", "context").count()
                    .groupBy("entity", "word").agg(F.sum("count").alias("together"), F.count("*").alias("contexts"))
-                   .filter(F.col("contexts") >= min_contexts), "pairs")
+                   .filter("contexts > 1"), "pairs")  # after one meeting the smoothed share says nothing
     slot = F.shiftright("word", 5).bitwiseAND(FILTER_BITS - 1)
     maybe = texts.sparkSession.sparkContext.broadcast(IdFilter(pairs.select(slot)))
 
@@ -129,14 +143,16 @@ def disclosing_words(texts: DataFrame, disclosure: float, min_contexts: int) ->
     used = (texts.mapInArrow(documents_with_word, "word long, n long").groupBy("word").agg(F.sum("n").alias("used")))
     total = texts.count()
     entities = pairs.filter("word = entity").select("entity", F.col("together").alias("seen"))
-    information = F.log(F.lit(max(total, 1)) / F.col("seen"))
-    mutual = F.log(F.col("together") * max(total, 1) / (F.col("used") * F.col("seen")))
+    usual = F.col("seen") / max(total, 1)
+    chance = F.pow(F.greatest(usual, F.lit(coincidence)), F.col("contexts") - 1)
+    share = (1 - chance) * F.col("together") / F.col("used") + chance * usual
+    information, mutual = -F.log(usual), F.log(share / usual)
     return (pairs.join(used, "word").join(entities, "entity")
             .filter((information > 0) & (mutual >= disclosure * information)).select("word").distinct())
 
 
 def remove_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
-                         min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                         coincidence: float = COINCIDENCE) -> DataFrame:
     """Find and replace personal data: doc_id, spans, clean_text.
 
     ``spans`` holds (kind, start, end) in code points, end exclusive, ordered by
@@ -150,7 +166,7 @@ def remove_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
     """
     python_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    disclosing = stored(disclosing_words(texts, disclosure, min_contexts), "disclosing")
+    disclosing = stored(disclosing_words(texts, disclosure, coincidence), "disclosing")
     slot = F.shiftright("word", 5).bitwiseAND(FILTER_BITS - 1)
     maybe = docs.sparkSession.sparkContext.broadcast(IdFilter(disclosing.select(slot)))
 

@@ -143,6 +143,21 @@ def test_words_that_disclose_an_address_are_replaced(spark):
     assert got[60].clean_text == texts[60] and got[90].clean_text == "[word] alone" and got[88].clean_text == ""
 
 
+def test_words_by_rare_addresses_are_replaced(spark):
+    rng = random.Random(10)
+    words = [f"word{i}" for i in range(300)]
+
+    def around(middle):
+        return " ".join([*rng.choices(words, k=9), middle, *rng.choices(words, k=9)])
+
+    texts = [around(f"write Quillfort u{i}@quill.example now") for i in range(12)]  # no address occurs twice
+    texts += [around("write Dromwick jo@other.example now") for _ in range(3)]
+    texts += [around("write us now") for _ in range(185)] + [around("write Onceling al@third.example now")]
+    got = {r.doc_id: r.clean_text for r in remove_personal_data(documents(spark, texts)).collect()}
+    assert all("write [word] [email] now" in got[i] for i in range(15))
+    assert got[100] == texts[100] and "write Onceling [email] now" in got[200]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     for operator in (remove_repeats, remove_boilerplate, judge_quality, remove_personal_data, encode):
