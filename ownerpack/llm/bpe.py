@@ -32,7 +32,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Byte-level vocabularies write every byte as one visible character."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -44,7 +44,7 @@ class ByteBpe(dict):
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)

@@ -10,9 +10,11 @@ from ownerpack.llm import (
     jaccard_join,
     line_dedup,
     mixing,
+    periodic_runs,
     perplexity,
     personal_data,
     repeated_text,
+    token_alignment,
     url_trust,
     vector_dedup,
     web_archive,
@@ -89,3 +91,21 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its address."""
     return url_trust.judge_urls(table(spark, root, "pages"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The runs of every document: how many, the one with most periods, and digests of all and of the collapsed text."""
+    most = F.reduce("runs", F.struct(*[F.lit(None).cast("long").alias(c) for c in ("start", "length", "period")]), lambda best, run: F.when(
+        best["start"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    return periodic_runs.collapse_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), ""), 256)
+        .alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual their matches are."""
+    return token_alignment.score_links(token_alignment.align(table(spark, root, "documents")).withColumn(
+        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"))

@@ -49,9 +49,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """Sums from which ``range_hash`` takes the hash of any byte range."""
-    power, _ = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _BYTE)[data] * power[:-1], out=sums[1:])
+    return value_sums((_FOLDED if fold_case else _BYTE)[data])
+
+
+def value_sums(values: np.ndarray) -> np.ndarray:
+    """As :func:`prefix_sums`, for well mixed 64-bit values instead of bytes."""
+    power, _ = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:-1], out=sums[1:])
     return sums
 
 
