@@ -25,7 +25,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Fragments of more tokens are merged in sweeps, whose number does not grow with their length.
 _LONG = 100
 # A task forgets the words it has seen when it holds this many.
-_MAX_SEEN = 1_000_000
+_MAX_SEEN = 250_000
 
 
 def default_vocabulary() -> str:
@@ -144,6 +144,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(ids))], ["doc_id", "ids"])
+        bpe.clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerpack.llm.shared import FILTER_BITS, IdFilter, join_counted, python_tasks, stored
-from ownerpack.llm.texthash import Texts, chunks, prefix_sums, range_hash
+from ownerpack.llm.texthash import Texts, chunks, merged_counts, prefix_sums, range_hash
 
 KINDS = ("email", "ip", "card", "phone")
 # Words on either side of a find that count as its surroundings.
@@ -32,6 +32,8 @@ NEAR_WORDS = 8
 DISCLOSURE = 0.95
 # Chance that a word meets an address once more by coincidence, at least; the first meeting says nothing.
 COINCIDENCE = 0.25
+# Words that a task counts before it passes their counts on.
+_HELD = 1_000_000
 
 _LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -118,7 +120,7 @@ def _surroundings(batches):
 def disclosing_words(texts: DataFrame, disclosure: float, coincidence: float) -> DataFrame:
     """Hashes of the words that reveal an address or a group of them: column ``word``.
 
-    ``texts`` has ``doc_id`` and ``text``. Repeated surroundings, as in copies,
+    ``texts`` has a column ``text``. Repeated surroundings, as in copies,
     count as one context but as many documents. The share of a word's documents
     in which it stands by the address is smoothed: the fewer contexts they have
     in common, the closer it is to the address's share of all documents.
@@ -131,13 +133,15 @@ def disclosing_words(texts: DataFrame, disclosure: float, coincidence: float) ->
     maybe = texts.sparkSession.sparkContext.broadcast(IdFilter(pairs.select(slot)))
 
     def documents_with_word(batches):
-        for part in chunks(batches):
-            table = Texts(part.column("text"))
-            start, _, words = _words(table)
-            doc = np.searchsorted(table.bounds, start, "right")
-            hit = maybe.value.test((words >> 5) & (FILTER_BITS - 1))
-            both = np.unique(np.stack((doc[hit], words[hit])), axis=1)[1]
-            word, n = np.unique(both, return_counts=True)
+        def parts():
+            for part in chunks(batches):
+                table = Texts(part.column("text"))
+                start, _, words = _words(table)
+                doc = np.searchsorted(table.bounds, start, "right")
+                hit = maybe.value.test((words >> 5) & (FILTER_BITS - 1))
+                yield np.unique(np.unique(np.stack((doc[hit], words[hit])), axis=1)[1], return_counts=True)
+
+        for word, n in merged_counts(parts(), _HELD):
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
     used = (texts.mapInArrow(documents_with_word, "word long, n long").groupBy("word").agg(F.sum("n").alias("used")))
@@ -160,12 +164,11 @@ def remove_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
     In ``clean_text`` each find is replaced by its kind in brackets, a
     disclosing word by ``[number]`` or ``[word]``.
 
-    A null text counts as empty. Words are separated by ASCII white space. Ids
-    must be unique; a row without one is searched by form only. Other columns
-    of ``docs`` are ignored.
+    A null text counts as empty. Words are separated by ASCII white space. Every
+    input row gives one row, whatever its id; other columns are ignored.
     """
     python_tasks(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
     disclosing = stored(disclosing_words(texts, disclosure, coincidence), "disclosing")
     slot = F.shiftright("word", 5).bitwiseAND(FILTER_BITS - 1)
     maybe = docs.sparkSession.sparkContext.broadcast(IdFilter(disclosing.select(slot)))
@@ -177,12 +180,14 @@ def remove_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
             hit = np.flatnonzero(maybe.value.test((words >> 5) & (FILTER_BITS - 1)))
             doc = np.searchsorted(table.bounds, start[hit], "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words[hit]), part.column("doc_id").take(pa.array(doc)),
+                [pa.array(words[hit]), part.column("digest").take(pa.array(doc)),
                  pa.array(start[hit] - table.bounds[doc]), pa.array(end[hit] - table.bounds[doc])],
-                ["word", "doc_id", "start", "end"])
+                ["word", "digest", "start", "end"])
 
-    terms = stored(texts.mapInArrow(places, "word long, doc_id long, start long, end long").join(disclosing, "word")
-                   .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms")), "terms")
+    # A term's places follow from the text, so copies share them.
+    terms = stored(join_counted(texts.mapInArrow(places, "word long, digest long, start long, end long"), disclosing, "word", "inner")
+                   .groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")), "terms")
+    maybe.destroy()
 
     def clean(batches):
         kinds = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -204,7 +209,7 @@ def remove_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, pa.list_(kinds)), pa.array(cleaned, pa.string())],
                                              ["doc_id", "spans", "clean_text"])
 
-    return (join_counted(texts, terms, "doc_id", "left", 200)
+    return (join_counted(texts, terms, "digest", "left", 200)
             .mapInArrow(clean, "doc_id long, spans array<struct<kind:string,start:long,end:long>>, clean_text string"))
 
 

@@ -94,53 +94,49 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     the input, not on what is left, and never cross texts. All occurrences go,
     the first one included.
 
-    A null text counts as empty; texts shorter than ``length`` stay whole. Ids
-    must be unique: rows without a ``doc_id`` are left out. Other columns of
-    ``docs`` are ignored.
+    A null text counts as empty; texts shorter than ``length`` stay whole. Every
+    input row gives one row, whatever its id; other columns are ignored.
     """
     python_tasks(docs.sparkSession)
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-             .filter("doc_id is not null"))
-
-    # Whole copies need no search: of each group only the first text goes on.
-    whole = stored(texts.select("doc_id", F.md5("text").alias("digest"))
-                   .groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-                   .filter("n > 1"), "copied")
-    copies = stored(join_counted(texts.select("doc_id", F.octet_length("text").alias("size"), F.md5("text").alias("digest")),
-                                 whole, "digest", "inner", 80)
-                    .select("doc_id", "size", (F.col("doc_id") == F.col("first_id")).alias("is_first")), "copies")
-    later = copies.filter("not is_first").select("doc_id")
-    distinct_texts = join_counted(texts, later, "doc_id", "left_anti")
+    # What is removed follows from the text alone, so rows are told apart by its digest, not by their ids.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "digest", F.xxhash64("text"))
+
+    # Whole copies need no search: of each group only the text with the smallest id goes on.
+    copied = stored(texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
+                    .filter("n > 1"), "copied")
+    distinct_texts = join_counted(texts, copied.select("digest", "first_id"), "digest", "left").filter(
+        "first_id is null or doc_id = first_id").select("digest", "text")
 
     def runs(batches):
         for part in chunks(batches):
             r = Runs(texts := Texts(part.column("text")), length)
             yield pa.RecordBatch.from_arrays([
                 pa.array(r.anchor.view(np.int64)), pa.array(r.run.view(np.int64)),
-                pa.array(part.column("doc_id").to_numpy()[r.text]),
+                pa.array(part.column("digest").to_numpy()[r.text]),
                 pa.array(r.first - texts.bounds[r.text]), pa.array(r.count)],
-                ["anchor", "run", "doc_id", "start", "n"])
+                ["anchor", "run", "digest", "start", "n"])
 
-    found = stored(distinct_texts.mapInArrow(runs, "anchor long, run long, doc_id long, start long, n long"), "runs")
+    found = stored(distinct_texts.mapInArrow(runs, "anchor long, run long, digest long, start long, n long"), "runs")
     kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("times"))
     shared = stored(kinds.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("kinds"))
                     .filter("times > 1"), "anchors")
     candidates = stored(_may_match(found, shared, "anchor")
                         .join(shared.select("anchor", "kinds"), "anchor"), "candidates")
     kinds = stored(candidates.groupBy("anchor", "run")
-                   .agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("head")), "kinds")
+                   .agg(F.count("*").alias("times"), F.min(F.struct("digest", "start")).alias("head")), "kinds")
     judged = stored(candidates.join(kinds, ["anchor", "run"]), "judged")
-    repeated_runs = judged.filter("times > 1").select("doc_id", "start", F.expr(f"start + n - 1 + {length}").alias("end"))
+    repeated_runs = judged.filter("times > 1").select("digest", "start", F.expr(f"start + n - 1 + {length}").alias("end"))
 
     # At the edges of passages: one run of each kind, string by string.
-    edges = judged.filter("kinds > 1 and head = struct(doc_id, start)")
-    slot = F.expr(f"(shiftright(run, 5) ^ doc_id ^ shiftleft(start, 7)) & {FILTER_BITS - 1}")
+    edges = judged.filter("kinds > 1 and head = struct(digest, start)")
+    slot = F.expr(f"(shiftright(run, 5) ^ digest ^ shiftleft(start, 7)) & {FILTER_BITS - 1}")
     wanted = docs.sparkSession.sparkContext.broadcast(IdFilter(edges.select(slot)))
 
     def strings(batches):
         for part in chunks(batches):
             r = Runs(texts := Texts(part.column("text")), length)
-            ids = part.column("doc_id").to_numpy()[r.text]
+            ids = part.column("digest").to_numpy()[r.text]
             start = r.first - texts.bounds[r.text]
             slot = ((r.run.view(np.int64) >> 5) ^ ids ^ (start << 7)) & (FILTER_BITS - 1)
             pick = np.flatnonzero(wanted.value.test(slot))
@@ -152,15 +148,15 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array(range_hash(r.sums, first, first + length).view(np.int64)),
                 pa.array(np.repeat(ids[pick], count)), pa.array(np.repeat(start[pick], count) + step)],
-                ["string", "doc_id", "start"])
+                ["string", "digest", "start"])
 
-    compared = stored(distinct_texts.mapInArrow(strings, "string long, doc_id long, start long"), "strings")
+    compared = stored(distinct_texts.mapInArrow(strings, "string long, digest long, start long"), "strings")
     twice = stored(compared.groupBy("string").count().filter("count > 1").select("string"), "twice")
     repeated_strings = (_may_match(compared, twice, "string").join(twice, "string")
-                        .select("doc_id", "start", F.expr(f"start + {length}").alias("end")))
+                        .select("digest", "start", F.expr(f"start + {length}").alias("end")))
     spans = (repeated_runs.union(repeated_strings)
-             .union(copies.filter(f"size >= {length}").select("doc_id", F.lit(0).cast("long"), F.col("size").cast("long")))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found")))
+             .union(copied.filter(f"size >= {length}").select("digest", F.lit(0).cast("long"), F.col("size").cast("long")))
+             .groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("found")))
 
     def cut(batches):
         for part in chunks(batches):
@@ -176,7 +172,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, spans, pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "spans", "kept"])
 
-    return (texts.join(spans, "doc_id", "left")
+    return (texts.join(spans, "digest", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
 
 

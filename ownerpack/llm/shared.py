@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerpack.session import shared_scratch, ship_package
@@ -28,7 +28,7 @@ def python_tasks(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def join_counted(left: DataFrame, right: DataFrame, on: str | list[str], how: str,
+def join_counted(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str,
                  row_bytes: int = 32) -> DataFrame:
     """Join ``left`` with the stored table ``right``, broadcast only if it is small.
 

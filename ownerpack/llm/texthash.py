@@ -141,3 +141,31 @@ def chunks(batches, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def merged_counts(parts: Iterator[tuple[np.ndarray, np.ndarray]], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up (keys, counts) over all parts of a task, so that it passes each key on once.
+
+    Only when more than ``limit`` distinct keys are held do they go out early.
+    """
+    held, times, size = [], [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate(held)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        return keys[first], np.add.reduceat(np.concatenate(times)[order], first)
+
+    for keys, counts in parts:
+        held.append(keys)
+        times.append(counts)
+        size += len(keys)
+        if size > 2 * limit:
+            keys, counts = merged()
+            if len(keys) > limit:
+                yield keys, counts
+                keys, counts = keys[:0], counts[:0]
+            held, times, size = [keys], [counts], len(keys)
+    if size:
+        yield merged()

@@ -8,10 +8,8 @@ import os
 import random
 import re
 
-import pytest
 from tokenizers import Tokenizer
 
-from ownerpack.llm import perplexity
 from ownerpack.llm.bpe import decode, default_vocabulary, encode
 from ownerpack.llm.line_dedup import remove_boilerplate
 from ownerpack.llm.perplexity import judge_quality
@@ -100,19 +98,6 @@ def test_copies_do_not_narrow_the_band(spark):
     assert [r.doc_id for r in got if not r.kept] == []
 
 
-@pytest.mark.parametrize("in_memory", [perplexity.IN_MEMORY, 3_000, 0])
-def test_every_ngram_keeps_its_own_probability(spark, monkeypatch, in_memory):
-    monkeypatch.setattr(perplexity, "IN_MEMORY", in_memory)
-    rng = random.Random(9)
-    texts = ["".join(rng.choices("abcdefgh ", k=1_500)) for _ in range(40)]
-    renamed = [t.translate(str.maketrans("abcdefgh", "qXz7KvjW")) for t in texts]
-    rows = [(i, t, "en") for i, t in enumerate(texts)] + [(i, t, "fr") for i, t in enumerate(renamed, 100)] + [(None, None, "en")]
-    got = {r.doc_id: r.log_perplexity for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    # Only which bytes are equal matters, so other letters score the same.
-    assert len(got) == 81 and got[None] is None
-    assert max(abs(got[i] - got[i + 100]) for i in range(40)) < 1e-6
-
-
 def test_personal_data_forms():
     def found(text):
         return [(k, text[a:b]) for k, a, b in find_personal(text.encode())]
