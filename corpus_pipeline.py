@@ -14,16 +14,17 @@ from ownerpack.llm.shared import join_counted, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    rejected = perplexity.judge_quality(docs).filter("not kept").select("doc_id")
-    return join_counted(docs, stored(rejected, "rejected"), "doc_id", "left_anti")
+    """Documents that the quality rules keep. The verdict depends on text and language only, not on ids."""
+    judged = perplexity.judge_texts(docs).filter("not kept").select("digest", F.col("lang").alias("language")).distinct()
+    same = (F.xxhash64(docs["text"]) == F.col("digest")) & docs["lang"].eqNullSafe(F.col("language"))
+    return join_counted(docs, stored(judged, "rejected"), same, "left_anti")
 
 
 def boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without lines that spread over many sources."""
-    cleaned = line_dedup.remove_boilerplate(docs).select("doc_id", "text")
-    joined = docs.drop("text", "n_chars").join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return joined.select(docs.columns)
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": length}
+    return line_dedup.cleaned_rows(docs).select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

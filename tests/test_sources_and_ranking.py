@@ -49,7 +49,7 @@ def test_export_layout_and_missing_columns(spark):
         df = spark.read.parquet(f"{src}/{table}.parquet")
         if table == "pool":
             df = df.drop("title")
-        df.write.parquet(f"{root}/public.{table}/1")
+        df.write.parquet(f"{root}/public.{'user' if table == 'app_user' else table}/1")
     t = snapshot_catalog(spark, root, tables=["app_user"], layout=EXPORT_LAYOUT)
     assert t["app_user"].count() == spark.read.parquet(f"{src}/app_user.parquet").count()
     with pytest.raises(MissingColumnError, match="'pool'.*'title'"):
