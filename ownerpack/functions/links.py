@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def item_search_text(context="context", item_id="item_id", item_title="item_titl
     return F.concat_ws(" ", F.col(context), F.col(item_id), F.col(item_title),
                        F.col(item_doc), F.col(explanation_doc),
                        F.array_join(F.col(tags), " "))
+
+
+def find_link(text: str, prefix: str = ASSET_URL_PREFIX) -> str | None:
+    """The file name of the first link in a Python string, for use inside tasks."""
+    found = re.search(re.escape(prefix) + "(" + ASSET_NAME_PATTERN + ")", text)
+    return found[1] if found else None

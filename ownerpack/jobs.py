@@ -15,10 +15,11 @@ from ownerpack.config import ASSET_URL_PREFIX, RECENT_CUTOFF, SELECTION_THRESHOL
 from ownerpack.operators import assets as A
 from ownerpack.operators import audit, counts, items, profiles
 from ownerpack.plans import export as X
-from ownerpack.plans import sinks
+from ownerpack.plans import sinks, verify
 from ownerpack.session import reliable_checkpoint, shared_scratch
+from ownerpack.sources import archives
 from ownerpack.sources import assets as S
-from ownerpack.sources.snapshot import FLAT_LAYOUT, snapshot_catalog
+from ownerpack.sources.snapshot import EXPORT_LAYOUT, FLAT_LAYOUT, snapshot_catalog
 from ownerpack.sources.snapshot import snapshot_load as _snapshot_load
 
 ITEM_OUT = ("user_id", "context", "item_id", "item_title", "item_doc",
@@ -161,9 +162,16 @@ def resolved_assets(spark, root) -> DataFrame:
     return plan_for(spark, root).resolved_assets
 
 
-def missing_assets(spark, root) -> DataFrame:
-    """Linked names the image store lacks; the export goes on without them."""
-    return plan_for(spark, root).missing_assets
+def _written(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """``df`` written as a Parquet table, by default to a fresh shared folder, and read back."""
+    path = path or shared_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def missing_assets(spark, root, out_table: str | None = None) -> DataFrame:
+    """Linked names the image store lacks; the export goes on without them. Also written to ``out_table``."""
+    return _written(plan_for(spark, root).missing_assets, out_table, "missing-images")
 
 
 def missing_asset_sources(spark, root) -> DataFrame:
@@ -199,9 +207,9 @@ def bundle_size_check(spark, root) -> DataFrame:
     return X.bundle_size_check(plan_for(spark, root).materialise())
 
 
-def export_preflight(spark, root) -> DataFrame:
-    """Selected users the export must skip, with the reason for each."""
-    return X.export_preflight(plan_for(spark, root).materialise())
+def export_preflight(spark, root, out_table: str | None = None) -> DataFrame:
+    """Selected users the export must skip, with the reason for each. Also written to ``out_table``."""
+    return _written(X.export_preflight(plan_for(spark, root).materialise()), out_table, "quarantine")
 
 
 # Audits ----------------------------------------------------------------
@@ -296,6 +304,30 @@ def zip_bundles(spark, root, out: str | None = None) -> DataFrame:
             .select("user_id", "username", "archive"))
 
 
+def export_mailing(spark, root, out: str | None = None) -> DataFrame:
+    """Run the export and list the address that each user's archive goes to."""
+    plan = plan_for(spark, root)
+    return X.mailing_list(X.export_bundles(spark, plan, _out(spark, out)), plan)
+
+
+def bundle_documents(spark, root, out: str | None = None) -> DataFrame:
+    """Run the export and turn its archives into readable texts, one per user and quiz or pool title."""
+    out = _out(spark, out)
+    X.export_bundles(spark, plan_for(spark, root), out, write_tree=False)
+    return archives.readable_documents(archives.archive_names(spark, out), out)
+
+
+def export_verify(spark, root, out: str) -> DataFrame:
+    """Compare the archives under an output root with what the tables give now."""
+    return verify.export_verify(spark, plan_for(spark, root), out)
+
+
+def dump_export(spark, dump: str, out: str | None = None) -> DataFrame:
+    """The whole export from a database dump: ``public.<table>/1/*.parquet`` and a folder ``images``."""
+    plan = X.ExportPlan(load(spark, dump, EXPORT_LAYOUT), image_folder=f"{dump}/images")
+    return X.export_bundles(spark, plan, _out(spark, out)).summary
+
+
 def export_rerun(spark, root, out: str) -> DataFrame:
     """Rerun the export over an existing output root and list the bundle files after it."""
     return X.export_rerun(spark, plan_for(spark, root), out)

@@ -17,6 +17,9 @@ from ownerpack.functions.links import file_name_of, item_search_text, links_in
 # standard error at large counts and exact at small ones.
 SKETCH_LG_K = 12
 
+# Bytes of one image's copies that a task produces at most, about.
+TASK_BYTES = 128 << 20
+
 
 def asset_references(items: DataFrame, prefix: str = ASSET_URL_PREFIX) -> DataFrame:
     """Every link occurrence in every item row: ``(user_id, url, file_name)``.
@@ -63,10 +66,29 @@ def asset_names(assets: DataFrame) -> DataFrame:
     return assets.select("file_name")
 
 
-def resolved_assets(distinct: DataFrame, assets: DataFrame) -> DataFrame:
+def with_contents(pairs: DataFrame, assets: DataFrame, sizes: DataFrame | None = None,
+                  task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Add the stored bytes (``content``) of each row's ``file_name``; other names give no row.
+
+    ``pairs`` has one row per ``user_id`` and name. An image that many users
+    link is copied into several parts of the join, each with its share of the
+    users, so that no task produces much more than ``task_bytes`` of it.
+    """
+    if sizes is None:
+        sizes = assets.select("file_name", F.length("content").cast("long").alias("size"))
+    parts = (pairs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_users")).join(sizes, "file_name")
+             .select("file_name", F.ceil(F.col("n_users") * F.col("size") / task_bytes).cast("int").alias("parts"))
+             .filter("parts > 1"))
+    users = (pairs.join(parts, "file_name", "left")
+             .withColumn("part", F.coalesce(F.pmod(F.xxhash64("user_id"), "parts").cast("int"), F.lit(0))).drop("parts"))
+    copies = (assets.select("file_name", "content").join(parts, "file_name", "left")
+              .select("file_name", "content", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")))
+    return users.join(copies, ["file_name", "part"]).drop("part")
+
+
+def resolved_assets(distinct: DataFrame, assets: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Pair each (user, name) with the stored bytes of that exact name."""
-    return (distinct.select("user_id", "file_name")
-            .join(assets.select("file_name", "content"), "file_name")
+    return (with_contents(distinct.select("user_id", "file_name"), assets, sizes)
             .select("user_id", "file_name", "content",
                     F.length("content").cast("long").alias("n_bytes")))
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownerpack.config import (ASSET_URL_PREFIX, MAX_BUNDLE_BYTES, RECENT_CUTOFF,
@@ -77,7 +77,7 @@ class ExportPlan:
         self.counts = selected_counts(self.t, self.more_than, self.cutoff)
         if self.image_folder is not None:
             self.with_image_folder(self.image_folder)
-        if self.assets is None:
+        elif self.assets is None:
             self.assets = self.t["assets"]
         if self.asset_sizes is None:
             self.asset_sizes = self.assets.select(
@@ -98,6 +98,7 @@ class ExportPlan:
         """The same plan over a subset of the selected users (``user_ids.id``)."""
         plan = ExportPlan(self.t, self.more_than, self.cutoff, self.prefix, self.assets,
                           self.asset_sizes)
+        plan.image_folder = self.image_folder
         ids = user_ids.select("id")
         plan.counts = self.counts.join(ids, "id", "left_semi")
         if self._facts is not None:
@@ -128,6 +129,8 @@ class ExportPlan:
         path = shared_scratch(facts.sparkSession, "item-facts")
         facts.write.parquet(path)
         self._facts = facts.sparkSession.read.schema(facts.schema).parquet(path)
+        if self.image_folder is not None:
+            self.with_image_folder(self.image_folder)  # from now on, names come from the stored table
         return self
 
     @property
@@ -158,7 +161,7 @@ class ExportPlan:
 
     @property
     def resolved_assets(self) -> DataFrame:
-        return A.resolved_assets(self.distinct_assets, self.assets)
+        return A.resolved_assets(self.distinct_assets, self.assets, self.asset_sizes)
 
     @property
     def missing_assets(self) -> DataFrame:
@@ -188,11 +191,14 @@ def bundle_entries(plan: ExportPlan) -> DataFrame:
                   .join(users, "user_id")
                   .select("user_id", "username", "path",
                           F.encode("json", "UTF-8").alias("content")))
-    images = (plan.distinct_assets.select("user_id", "file_name").join(users, "user_id")
-              .join(plan.assets.select("file_name", "content"), "file_name")
-              .select("user_id", "username",
-                      F.concat(F.lit("images/"), F.col("file_name")).alias("path"), "content"))
-    return json_files.unionByName(images)
+    return json_files.unionByName(plan_images(plan, F.col("content")))
+
+
+def plan_images(plan: ExportPlan, *columns: Column) -> DataFrame:
+    """Every linked image that is stored: user_id, username, path and ``columns`` made from its ``content``."""
+    pairs = plan.distinct_assets.select("user_id", "file_name").join(plan.users, "user_id")
+    return A.with_contents(pairs, plan.assets, plan.asset_sizes).select(
+        "user_id", "username", F.concat(F.lit("images/"), F.col("file_name")).alias("path"), *columns)
 
 
 def bundle_parts(plan: ExportPlan) -> DataFrame:
@@ -224,11 +230,7 @@ def bundle_parts(plan: ExportPlan) -> DataFrame:
     metadata = (plan.metadata_json.join(users, "user_id")
                 .select("user_id", "username", F.lit("metadata.json").alias("path"),
                         F.encode("json", "UTF-8").alias("content")))
-    images = (plan.distinct_assets.select("user_id", "file_name").join(users, "user_id")
-              .join(plan.assets.select("file_name", "content"), "file_name")
-              .select("user_id", "username",
-                      F.concat(F.lit("images/"), F.col("file_name")).alias("path"), "content"))
-    return (whole(metadata).unionByName(whole(images)).unionByName(brackets)
+    return (whole(metadata).unionByName(whole(plan_images(plan, F.col("content")))).unionByName(brackets)
             .unionByName(item_rows, allowMissingColumns=True))
 
 
@@ -308,21 +310,30 @@ class ExportResult:
 def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
                    write_tree: bool = True, write_zip: bool = True,
                    level: int = ZIP_LEVEL, run_id: str | None = None,
-                   max_bundle_bytes: int = MAX_BUNDLE_BYTES) -> ExportResult:
+                   max_bundle_bytes: int = MAX_BUNDLE_BYTES,
+                   only: DataFrame | None = None) -> ExportResult:
     """Run the whole export into ``out``.
 
     Users whose bundle exceeds ``max_bundle_bytes`` are quarantined. The writer
-    streams each bundle, so the limit can be raised for larger ones.
+    streams each bundle, so the limit can be raised for larger ones. With
+    ``only`` (user ids, column ``id``), just these of the selected users are
+    exported, and the output of all others is left as it is.
 
     Order of writes: the quarantine table (before any bundle), the bundles
     (folders and zips), then the receipts and the missing-image report.
-    Every table goes to ``runs/<run>/`` under ``out``; each is read back
-    from storage, so later steps do not recompute the plan.
+    Every table goes to the run's folder of records, beside ``out``; each is
+    read back from storage, so later steps do not recompute the plan.
     """
     layout = sinks.Layout(out.rstrip("/"), run_id or sinks.new_run_id())
+    everyone = plan.materialise_selection()
+    if only is not None:
+        plan = plan.restrict(only)
     plan.materialise()
     sizes = reliable_checkpoint(bundle_size_check(plan, max_bundle_bytes))
-    export_preflight(plan, sizes).write.parquet(layout.table("quarantine"))
+    problems = export_preflight(everyone, sizes)  # a name can clash with that of any selected user
+    if only is not None:
+        problems = problems.join(only.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    problems.write.parquet(layout.table("quarantine"))
     quarantine = spark.read.parquet(layout.table("quarantine"))
 
     exported = plan.restrict(
@@ -338,6 +349,9 @@ def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
              F.col("n_bytes").alias("archive_bytes"))
      .write.parquet(receipts_path))
     exported.missing_assets.write.parquet(layout.table("missing_images"))
+    (written.where(F.col("kind") == sinks.REPLACED)
+     .select("user_id", "path", F.concat(F.lit(f"{layout.replaced}/"), "path").alias("kept_as"))
+     .write.parquet(layout.table("replaced")))
     sinks.remove_staging(layout)
 
     receipts = spark.read.parquet(receipts_path)
@@ -362,7 +376,56 @@ def export_bundles(spark: SparkSession, plan: ExportPlan, out: str,
                .join(archives, "user_id", "left")
                .select("user_id", "username", "n_items", z("n_images"), z("n_missing"),
                        F.col("archive_bytes").cast("long").alias("archive_bytes")))
-    return ExportResult(layout, summary, receipts, quarantine, missing, written)
+    summary.write.parquet(layout.table("summary"))
+    spark.range(1).select(F.lit(layout.run_id).alias("run_id")).write.parquet(layout.table("finished"))
+    return ExportResult(layout, spark.read.parquet(layout.table("summary")), receipts, quarantine, missing, written)
+
+
+def export_runs(spark: SparkSession, out: str) -> DataFrame:
+    """Every finished run into an output root, oldest first.
+
+    run_no, run_id, users_exported, users_quarantined, images_missing and
+    files_replaced. The records of a run are never written again; which files it
+    replaced, and where their earlier versions are kept, is in its ``replaced`` table.
+    """
+    records = sinks.Layout(out.rstrip("/"), "*")
+    run = F.regexp_extract(F.col("_metadata.file_path"), "/runs/([^/]+)/", 1).alias("run_id")
+
+    def count(table: str, schema: str, what: Column, name: str) -> DataFrame:
+        return (spark.read.schema(schema).parquet(records.table(table)).select("*", run)
+                .groupBy("run_id").agg(what.cast("long").alias(name)))
+
+    runs = (spark.read.schema("run_id string").parquet(records.table("finished"))
+            .join(count("summary", "user_id string", F.count("user_id"), "users_exported"), "run_id", "left")
+            .join(count("quarantine", "user_id string", F.countDistinct("user_id"), "users_quarantined"), "run_id", "left")
+            .join(count("missing_images", "user_id string, file_name string", F.countDistinct("user_id", "file_name"), "images_missing"), "run_id", "left")
+            .join(count("replaced", "path string", F.count("path"), "files_replaced"), "run_id", "left"))
+    return runs.select(F.row_number().over(Window.orderBy("run_id")).cast("long").alias("run_no"), "run_id",
+                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("users_exported", "users_quarantined", "images_missing", "files_replaced")])
+
+
+def mailing_list(result: ExportResult, plan: ExportPlan) -> DataFrame:
+    """Where to send each archive of a finished run; also written to the run's ``mailing`` table.
+
+    user_id, username, address, source, n_same and archive_bytes. The address is
+    the user's ``email`` or else ``googleEmail``, without outer white space, if
+    it has one @ with something on both sides and no white space inside.
+    ``n_same`` counts the archives that go to the same address, whatever its case.
+    """
+    def usable(column: str) -> Column:
+        address = F.regexp_replace(column, r"(?U)^\s+|\s+\z", "")
+        return F.when(address.rlike(r"(?U)\A[^@\s]+@[^@\s]+\z"), address)
+
+    addresses = plan.counts.select(F.col("id").alias("user_id"), usable("email").alias("first"), usable("googleEmail").alias("second"))
+    rows = (result.summary.select("user_id", "username", "archive_bytes").join(addresses, "user_id", "left")
+            .withColumn("address", F.coalesce("first", "second"))
+            .withColumn("source", F.when(F.col("first").isNotNull(), "email").when(F.col("second").isNotNull(), "googleEmail"))
+            .withColumn("mailbox", F.lower("address")))
+    same = rows.filter("mailbox is not null").groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_same"))
+    path = result.layout.table("mailing")
+    (rows.join(same, "mailbox", "left").select("user_id", "username", "address", "source", F.coalesce("n_same", F.lit(0)).alias("n_same"), "archive_bytes")
+     .write.parquet(path))
+    return rows.sparkSession.read.parquet(path)
 
 
 def export_rerun(spark: SparkSession, plan: ExportPlan, out: str) -> DataFrame:

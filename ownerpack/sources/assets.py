@@ -33,22 +33,36 @@ def asset_scan(assets: DataFrame) -> DataFrame:
 
 
 
+# Image bytes that a task holds before it passes them on.
+_BATCH_BYTES = 32 << 20
+
+
 def _read_named(folder: str):
-    """A mapInArrow function: read ``folder/<file_name>``; NULL content if unreadable."""
+    """A mapInArrow function: read ``folder/<file_name>``.
+
+    Only a file that does not exist is left out. One that exists but cannot be
+    read stops the job, so that no image silently drops out of a bundle.
+    """
     def run(batches):
         fs, base = _filesystem(folder)
+
+        def batch_of(files):
+            return pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in files], pa.string()), pa.array([c for _, c in files], pa.binary())], names=["file_name", "content"])
+
+        held, size = [], 0
         for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            contents = []
-            for name in names:
+            for name in batch.column("file_name").to_pylist():
                 try:
                     with fs.open_input_stream(f"{base.rstrip('/')}/{name}") as f:
-                        contents.append(f.read())
-                except (FileNotFoundError, OSError):
-                    contents.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(contents, pa.binary())],
-                names=["file_name", "content"])
+                        held.append((name, f.read()))
+                except FileNotFoundError:
+                    continue
+                size += len(held[-1][1])
+                if size >= _BATCH_BYTES:
+                    yield batch_of(held)
+                    held, size = [], 0
+        yield batch_of(held)
     return run
 
 
@@ -56,13 +70,12 @@ def read_named_files(names: DataFrame, folder: str) -> DataFrame:
     """Read the files of a flat folder named by ``names.file_name``.
 
     Each distinct name is opened once, in the task that holds it; a name
-    that cannot be read gives no row, so a left-anti join against the result
+    that does not exist gives no row, so a left-anti join against the result
     finds the missing ones. Names of linked images contain no path separator.
     """
     ship_package(names.sparkSession)
     distinct = names.select("file_name").distinct()
-    return (distinct.mapInArrow(_read_named(folder), ASSET_SCHEMA)
-            .where(F.col("content").isNotNull()))
+    return distinct.mapInArrow(_read_named(folder), ASSET_SCHEMA)
 
 
 SIZE_SCHEMA = T.StructType([
