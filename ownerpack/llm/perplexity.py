@@ -34,9 +34,8 @@ BAND = 3.0
 # Least distance between the quartiles that counts; few texts or texts of one origin can score almost alike.
 MIN_SPREAD = 0.02
 SYMBOLS = b"#*$%&|<>"
-# N-grams that a counting task holds, and bytes of text it works on at a time.
-_HELD = 1_500_000
-_CHUNK = 1 << 19
+# N-grams that a counting task holds before it passes their counts on.
+_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ def _grams(texts: Texts, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches):
     """Count n-grams; the lowest bit of the language tells the half."""
     def parts():
-        for part in chunks(batches, limit=_CHUNK):
+        for part in chunks(batches):
             language = part.column("language").to_numpy() * 2 + part.column("half").to_numpy()
             yield np.unique(_grams(Texts(part.column("text")), language)[0], return_counts=True)
 
@@ -199,7 +198,7 @@ def judge_texts(docs: DataFrame, band: float = BAND) -> DataFrame:
 
     def score(batches):
         known, logs = frequent.value
-        for part in chunks(batches, limit=2 * _CHUNK):
+        for part in chunks(batches):
             texts = Texts(part.column("text"))
             grams, first = _grams(texts, part.column("language").to_numpy())
             where = np.searchsorted(known, grams)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in groups of about this many bytes, which bounds the arrays.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 SPACES = b" \t\n\v\f\r"
 _SPACE = np.zeros(256, bool)
