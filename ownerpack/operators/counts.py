@@ -229,11 +229,6 @@ def selected_counts(t, more_than: int = SELECTION_THRESHOLD,
     return total_threshold(joined, more_than)
 
 
-def selected_user_ids(t, more_than: int = SELECTION_THRESHOLD) -> DataFrame:
-    """Ids of the selected users, one row per ``app_user`` row."""
-    return selected_counts(t, more_than).select("id")
-
-
 # Checking SQL (DuckDB, over the snapshot tables as views), stating what the
 # jobs above return; tests compare the jobs with it.
 

@@ -39,13 +39,6 @@ def attach_recent(profiles: DataFrame, recent: DataFrame) -> DataFrame:
                     "recentItemCount"))
 
 
-def order_by_total(counts: DataFrame, descending: bool = True,
-                   column: str = "num_items") -> DataFrame:
-    """Sort by total (largest first by default), ties by id."""
-    total = F.col(column).desc() if descending else F.col(column).asc()
-    return counts.orderBy(total, F.col("id").asc())
-
-
 def user_profiles_stepwise(t, more_than: int = SELECTION_THRESHOLD,
                            cutoff=RECENT_CUTOFF) -> DataFrame:
     """The profiles built one step at a time: per-kind aggregates, two outer
