@@ -15,10 +15,12 @@ Lists are not expanded into all pairs at once. First each text is compared with
 the first text of its lists, which unites large groups of near copies at the
 price of one comparison per text. Then only members of one list that are still
 in different components are compared. The first key that two sets share comes before
-all else they share, so its places in both orders bound the intersection; sets
-that no key allows to be similar never become a pair. Each other pair is first held
-against a bit table per set, whose differing bits are a lower bound of the
-differing elements; what passes is verified on the whole sets.
+all else they share, so its places in both orders bound the intersection. A bit
+table per set bounds it as well: the differing bits of two tables are a lower
+bound of the differing elements. The join of a list with itself tests both bounds,
+with a short table, so that a passage shared by many texts that are not similar
+yields few pairs. These are held against the full tables, and what passes is
+verified on the whole sets.
 
 A set that takes part in many pairs does not move once per pair. Sets whose
 smallest candidate partner is the same form a family, which has one place; large
@@ -50,6 +52,8 @@ CELLS = 1 << 20
 _PARTS = 16
 # Least bits of a set's parity table; larger sets have at least two bits an element.
 _PARITY_BITS = 1024
+# 64-bit words of the short table that the join of a list with itself compares.
+_SKETCH_WORDS = _PARITY_BITS // 64
 # Shingles that a task should hold of one chunk of a family, 8 bytes each.
 _CHUNK_SHINGLES = 8_000_000
 # Sets above this size never take the light way, whatever the costs.
@@ -124,6 +128,17 @@ def _least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _sketch(parity: bytes) -> np.ndarray:
+    """A parity table folded to ``_SKETCH_WORDS`` words."""
+    return np.bitwise_xor.reduce(np.frombuffer(parity, np.int64).reshape(-1, _SKETCH_WORDS), axis=0)
+
+
+def _may_match(percent: int) -> Column:
+    """Whether the sketches of entries ``l`` and ``r`` differ in few enough bits for their sets to be similar."""
+    differ = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(_SKETCH_WORDS))
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * (l.n + r.n)")
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether two entries of one list allow their sets to be similar, by size ``n`` and ``most`` shared elements."""
     return F.expr(f"{100 + percent} * least({x}most, {y}most) >= {percent} * ({x}n + {y}n)")
@@ -134,13 +149,14 @@ def _profile(shingle_words: int):
     def run(batches):
         counts = np.zeros(CELLS, np.uint32)
         for part in chunks(batches):
-            size, one, two, parity = [], [], [], []
+            size, one, two, parity, sketch = [], [], [], [], []
             seen = []
             for s in shingle_sets(part.column("text"), shingle_words):
                 size.append(len(s))
                 one.append(int(s.sum(dtype=np.uint64)))
                 two.append(int(mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64)))
                 parity.append(_parity(s))
+                sketch.append(_sketch(parity[-1]))
                 seen.append(s)
             cells = (np.concatenate(seen) >> np.uint64(20)) % np.uint64(CELLS)
             counts += np.bincount(cells.astype(np.int64), minlength=CELLS).astype(np.uint32)
@@ -148,16 +164,16 @@ def _profile(shingle_words: int):
                 part.column("doc_id"), pa.array(size, pa.int64()),
                 pa.array(np.array(one, np.uint64).view(np.int64)),
                 pa.array(np.array(two, np.uint64).view(np.int64)),
-                pa.array(parity, pa.binary()),
+                pa.array(parity, pa.binary()), pa.array(sketch, pa.list_(pa.int64())),
                 pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())],
-                ["doc_id", "n_shingles", "one", "two", "parity", "part", "counts"])
+                ["doc_id", "n_shingles", "one", "two", "parity", "sketch", "part", "counts"])
         if counts.any():
             packed = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, _PARTS)]
             none = pa.nulls(_PARTS, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, none, pa.nulls(_PARTS, pa.binary()),
+                [none, none, none, none, pa.nulls(_PARTS, pa.binary()), pa.nulls(_PARTS, pa.list_(pa.int64())),
                  pa.array(range(_PARTS), pa.int32()), pa.array(packed, pa.binary())],
-                ["doc_id", "n_shingles", "one", "two", "parity", "part", "counts"])
+                ["doc_id", "n_shingles", "one", "two", "parity", "sketch", "part", "counts"])
     return run
 
 
@@ -246,13 +262,13 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     profile = stored(texts.mapInArrow(
         _profile(shingle_words),
-        "doc_id long, n_shingles long, one long, two long, parity binary, part int, counts binary"), "profile")
-    sizes = profile.filter("part is null").select("doc_id", "n_shingles", "one", "two", "parity")
+        "doc_id long, n_shingles long, one long, two long, parity binary, sketch array<long>, part int, counts binary"), "profile")
+    sizes = profile.filter("part is null").select("doc_id", "n_shingles", "one", "two", "parity", "sketch")
 
     # Texts with equal sets are one class, of which only the first text goes on.
     same_set = ["n_shingles", "one", "two"]
     firsts = sizes.filter("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
-    classes = stored(sizes.drop("parity").join(firsts, same_set, "left")
+    classes = stored(sizes.drop("parity", "sketch").join(firsts, same_set, "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
     copies = stored(classes.filter("doc_id <> first_id or n_shingles = 0").select("doc_id").distinct(), "copies")
     distinct_texts = join_counted(texts, copies, "doc_id", "left_anti")
@@ -291,10 +307,10 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 .select("key", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("label")))
     open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .filter("low < high").select("key"))
-    rest = stored(labelled.join(open_keys, "key"), "rest")
+    rest = stored(labelled.join(open_keys, "key").join(sizes.select("doc_id", "sketch"), "doc_id"), "rest")
     left, right = rest.alias("l"), rest.alias("r")
     more = (left.join(right, F.expr("l.key = r.key and l.doc_id < r.doc_id and l.label <> r.label"))
-            .filter(_may_link("l.", "r.", percent))
+            .filter(_may_link("l.", "r.", percent)).filter(_may_match(percent))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = _similar_pairs(texts, sizes, more, shingle_words, percent)
