@@ -51,6 +51,14 @@ def item_search_text(context="context", item_id="item_id", item_title="item_titl
                        F.array_join(F.col(tags), " "))
 
 
+def relative_links(text: str | None, names: set[str], folder: str, prefix: str = ASSET_URL_PREFIX) -> str | None:
+    """A Python string whose links to files in ``names`` point into ``folder`` instead; all other text is kept."""
+    def local(link: re.Match) -> str:
+        return folder + link[1] if link[1] in names else link[0]
+
+    return text and re.sub(re.escape(prefix) + "(" + ASSET_NAME_PATTERN + ")", local, text)
+
+
 def find_link(text: str, prefix: str = ASSET_URL_PREFIX) -> str | None:
     """The file name of the first link in a Python string, for use inside tasks."""
     found = re.search(re.escape(prefix) + "(" + ASSET_NAME_PATTERN + ")", text)

@@ -15,7 +15,7 @@ from ownerpack.config import ASSET_URL_PREFIX, RECENT_CUTOFF, SELECTION_THRESHOL
 from ownerpack.operators import assets as A
 from ownerpack.operators import audit, counts, items, profiles
 from ownerpack.plans import export as X
-from ownerpack.plans import sinks, verify
+from ownerpack.plans import question_bank, retirement, sinks, verify
 from ownerpack.session import reliable_checkpoint, shared_scratch
 from ownerpack.sources import archives
 from ownerpack.sources import assets as S
@@ -317,6 +317,21 @@ def bundle_documents(spark, root, out: str | None = None) -> DataFrame:
     return archives.readable_documents(archives.archive_names(spark, out), out)
 
 
+def archive_import(spark, root, out: str | None = None, bank: str | None = None) -> DataFrame:
+    """Run the export and load its archives into a question bank, each question and image once."""
+    out = _out(spark, out)
+    X.export_bundles(spark, plan_for(spark, root), out, write_tree=False)
+    return question_bank.import_archives(spark, out, bank or shared_scratch(spark, "question-bank"))
+
+
+def source_retirement(spark, root, out: str | None = None, kept: str | None = None) -> DataFrame:
+    """Run the export, then write what other users still need as a new snapshot and list the removed rows."""
+    out = _out(spark, out)
+    exported = X.export_bundles(spark, plan_for(spark, root), out, write_tree=False).summary
+    return retirement.retire(spark, load(spark, root), retirement.archived_users(spark, exported, out),
+                             kept or shared_scratch(spark, "retired"))
+
+
 def export_verify(spark, root, out: str) -> DataFrame:
     """Compare the archives under an output root with what the tables give now."""
     return verify.export_verify(spark, plan_for(spark, root), out)
