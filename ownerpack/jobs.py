@@ -15,7 +15,7 @@ from ownerpack.config import ASSET_URL_PREFIX, RECENT_CUTOFF, SELECTION_THRESHOL
 from ownerpack.operators import assets as A
 from ownerpack.operators import audit, counts, items, profiles
 from ownerpack.plans import export as X
-from ownerpack.plans import question_bank, retirement, sinks, verify
+from ownerpack.plans import question_bank, retirement, sinks, skipped, verify
 from ownerpack.session import reliable_checkpoint, shared_scratch
 from ownerpack.sources import archives
 from ownerpack.sources import assets as S
@@ -324,6 +324,11 @@ def archive_import(spark, root, out: str | None = None, bank: str | None = None)
     return question_bank.import_archives(spark, out, bank or shared_scratch(spark, "question-bank"))
 
 
+def export_skipped(spark, root, out: str | None = None) -> DataFrame:
+    """Write the archives of users whom the export skips, under safe names, to ``<out>-skipped``."""
+    return skipped.export_skipped(spark, plan_for(spark, root), _out(spark, out))
+
+
 def source_retirement(spark, root, out: str | None = None, kept: str | None = None) -> DataFrame:
     """Run the export, then write what other users still need as a new snapshot and list the removed rows."""
     out = _out(spark, out)

@@ -15,7 +15,7 @@ from ownerpack import jobs
 from ownerpack.config import ASSET_NAME_PATTERN, ASSET_URL_PREFIX, TABLES
 from ownerpack.operators import items
 from ownerpack.plans import export as X
-from ownerpack.plans import question_bank, retirement
+from ownerpack.plans import question_bank, retirement, skipped
 from ownerpack.sources.snapshot import snapshot_catalog
 
 ROOT = snapshot_dir("sf0.01")
@@ -124,3 +124,42 @@ def test_retirement_equals_a_plain_walk_and_spares_other_users(spark, tmp_path,
     assert before and before == now
     images = {name for row in before for name in LINK.findall(row)} & {r.file_name for r in rows["assets"]}
     assert images <= {r.file_name for r in after["assets"].select("file_name").collect()}
+
+
+def test_skipped_users_get_safe_names_and_parts_within_the_limit(spark, tmp_path):
+    limit = 6_000
+    plan = jobs.plan_for(spark, ROOT)
+    rows = skipped.export_skipped(spark, plan, str(tmp_path / "out"), limit).collect()
+    sizes = {r.user_id: r for r in X.bundle_size_check(plan, limit).collect()}
+    reasons = defaultdict(set)
+    for r in X.export_preflight(plan, X.bundle_size_check(plan, limit)).collect():
+        reasons[r.user_id].add(r.reason)
+    assert {r.user_id for r in rows} == set(reasons) and {"too_large"} < set().union(*reasons.values())
+    assert len({r.archive for r in rows}) == len(rows) and all(re.fullmatch("[a-z0-9_-]{1,100}", r.archive) for r in rows)
+
+    assert max(r.n_parts for r in rows) > 2
+
+    stored = {r.file_name: len(r.content) for r in plan.assets.collect()}
+    whole = {r.user_id: json.loads(r.json) for r in plan.items_json.collect()}
+    folder = tmp_path / "out-skipped/zipped"
+    for r in rows:
+        names = [r.archive] if r.n_parts == 1 else [f"{r.archive}-{i + 1}" for i in range(r.n_parts)]
+        assert r.n_parts == 1 or sizes[r.user_id].too_large
+        held, images = [], set()
+        for name in names:
+            archive = zipfile.ZipFile(folder / f"{name}.zip")
+            some = json.loads(archive.read("items.json"))
+            inside = {n[7:] for n in archive.namelist() if n.startswith("images/")}
+            texts = [x for i in some for x in (*(v for k, v in i.items() if k not in ("user_id", "tags")), *(i["tags"] or [])) if x]
+            assert inside == {n for x in texts for n in LINK.findall(x)} & stored.keys()
+            size = sum(len(x.encode()) for x in texts) + sum(stored[n] for n in inside)
+            assert size <= limit or len(some) == 1
+            assert json.loads(archive.read("metadata.json"))
+            held += some
+            images |= inside
+        assert Counter(map(str, held)) == Counter(map(str, whole[r.user_id]))
+        assert (r.n_items, r.n_images) == (len(held), len(images))
+    assert len(list(folder.iterdir())) == sum(r.n_parts for r in rows)
+    before = {p.name: p.read_bytes() for p in folder.iterdir()}
+    assert sorted(skipped.export_skipped(spark, plan, str(tmp_path / "out"), limit).collect()) == sorted(rows)
+    assert {p.name: p.read_bytes() for p in folder.iterdir()} == before
