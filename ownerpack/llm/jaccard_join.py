@@ -19,8 +19,9 @@ all else they share, so its places in both orders bound the intersection. A bit
 table per set bounds it as well: the differing bits of two tables are a lower
 bound of the differing elements. The join of a list with itself tests both bounds,
 with a short table, so that a passage shared by many texts that are not similar
-yields few pairs. These are held against the full tables, and what passes is
-verified on the whole sets.
+yields few pairs. It also leaves out pairs that met in the list of an earlier key.
+What is left is held against the full tables, and what passes is verified on the
+whole sets.
 
 A set that takes part in many pairs does not move once per pair. Sets whose
 smallest candidate partner is the same form a family, which has one place; large
@@ -54,6 +55,8 @@ _PARTS = 16
 _PARITY_BITS = 1024
 # 64-bit words of the short table that the join of a list with itself compares.
 _SKETCH_WORDS = _PARITY_BITS // 64
+# Keys of a set that its list entries carry, to tell whether a pair met before.
+_FIRST_KEYS = 16
 # Shingles that a task should hold of one chunk of a family, 8 bytes each.
 _CHUNK_SHINGLES = 8_000_000
 # Sets above this size never take the light way, whatever the costs.
@@ -144,6 +147,23 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return F.expr(f"{100 + percent} * least({x}most, {y}most) >= {percent} * ({x}n + {y}n)")
 
 
+def _with_earlier_keys(entries: DataFrame) -> DataFrame:
+    """Add ``earlier``: which of the first keys of its set come before the key of an entry.
+
+    Two entries of one list whose earlier keys overlap stand for a pair that
+    also meets at the first key it shares, where the bound by ``most`` is the
+    right one. Only a few keys are looked at, so a pair can still meet more than
+    once, but never less. An id with several ``texts`` has no earlier keys, as
+    those of one text say nothing about another.
+    """
+    own = Window.partitionBy("doc_id")
+    first = F.when((F.col("place") <= _FIRST_KEYS) & (F.col("texts") == 1), F.struct("most", "key"))
+    return (entries.withColumn("place", F.row_number().over(own.orderBy(F.desc("most"))))
+            .withColumn("first", F.collect_list(first).over(own))
+            .withColumn("earlier", F.expr("transform(filter(first, x -> x.most > most), x -> x.key)"))
+            .drop("place", "first", "texts"))
+
+
 def _profile(shingle_words: int):
     """Per text: set size and fingerprint. Per task: approximate counts of all shingles."""
     def run(batches):
@@ -307,10 +327,12 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 .select("key", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("label")))
     open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .filter("low < high").select("key"))
-    rest = stored(labelled.join(open_keys, "key").join(sizes.select("doc_id", "sketch"), "doc_id"), "rest")
+    sketches = sizes.select("doc_id", "sketch", F.count("*").over(Window.partitionBy("doc_id")).alias("texts"))
+    rest = stored(_with_earlier_keys(labelled.join(open_keys, "key").join(sketches, "doc_id")), "rest")
     left, right = rest.alias("l"), rest.alias("r")
     more = (left.join(right, F.expr("l.key = r.key and l.doc_id < r.doc_id and l.label <> r.label"))
             .filter(_may_link("l.", "r.", percent)).filter(_may_match(percent))
+            .filter(~F.arrays_overlap("l.earlier", "r.earlier"))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = _similar_pairs(texts, sizes, more, shingle_words, percent)
