@@ -21,7 +21,8 @@ DEFAULT_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
 DAMPING = 0.85
 # A host is blocked when its distrust exceeds this and its trust. A seed has 0.15 by itself.
 DISTRUST = 0.1
-MAX_STEPS = 30
+# Propagation ends when a step changes no score by more than this; every later
+# step would change it less, by at most 6 times as much in all.
 TOLERANCE = 1e-4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,22 +56,22 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Trust and distrust of every host reached: kind, host, score.
 
     ``seeds`` has the same columns. Every seed keeps its own weight, so scores
-    do not shrink as the graph grows.
+    do not shrink as the graph grows. Damping makes the changes fade, so the
+    number of steps grows with the logarithm of the seeds' weight at most.
     """
     edges = edges.join(edges.groupBy("from_host").agg(F.count("*").alias("links")), "from_host")
     flows = stored(edges.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
                    .union(edges.select(F.lit("distrust"), "to_host", "from_host", "links")), "flows")
     start = seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
     scores = stored(start, "scores")
-    for _ in range(MAX_STEPS if flows.take(1) else 0):
+    moved = 1.0 if flows.take(1) else 0.0
+    while moved > TOLERANCE:
         passed = scores.join(flows, ["kind", "host"]).select(
             "kind", F.col("next").alias("host"), (F.col("score") * DAMPING / F.col("links")).alias("score"))
         after = stored(start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
         moved = (after.union(scores.select("kind", "host", -F.col("score"))).groupBy("kind", "host")
-                 .agg(F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0])
+                 .agg(F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0]) or 0.0
         scores = after
-        if (moved or 0) < TOLERANCE:
-            break
     return scores
 
 

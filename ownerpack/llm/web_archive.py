@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from ownerpack.llm.shared import join_counted, python_tasks, stored
 
-# Records in one archive file, which bounds what a reading task holds.
+# Bounds of one archive file, and so of what a reading task holds. Only a page
+# that is larger by itself exceeds them, in a file of its own.
 RECORDS_PER_FILE = 2_000
+FILE_BYTES = 256 << 20
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -45,6 +47,9 @@ def _record_id(page_id: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write one record per page (page_id, url, html) as WARC files into a new folder.
 
+    Pages are written in classes of similar size, each with as many records a
+    file as ``FILE_BYTES`` can hold of its largest.
+
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with
     the smallest id is the response and the others revisit it. A null page has
     an empty payload. A null address is left out of the header; line breaks in
@@ -76,8 +81,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         line("WARC-Refers-To-Target-URI", F.col("original.url")), line("X-Page-Id", F.col("page_id").cast("string")),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(_END), block)
-    (join_counted(pages, revisits, "page_id", "left", 200).select(record.alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    records = join_counted(pages, revisits, "page_id", "left", 200)
+    largest = headers.agg(F.max("size")).first()[0] or 0
+    above, per_file = -1, RECORDS_PER_FILE
+    while above < largest:
+        upto = FILE_BYTES // per_file if per_file > 1 else largest
+        (records.filter((F.octet_length("html") > above) & (F.octet_length("html") <= upto)).select(record.alias("value"))
+         .write.mode("append").option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path))
+        above, per_file = upto, max(per_file // 16, 1)
 
 
 def _records(data: bytes):

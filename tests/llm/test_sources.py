@@ -3,10 +3,12 @@
 import base64
 import hashlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from ownerpack.llm import web_archive
 from ownerpack.llm.mixing import allocate, mix
-from ownerpack.llm.url_trust import judge_urls, rule_table
+from ownerpack.llm.url_trust import DAMPING, TOLERANCE, judge_urls, propagate, rule_table
 from ownerpack.llm.web_archive import read_archives, write_archives
 
 PAGES = "page_id long, url string, html string, size long, original string"
@@ -28,6 +30,17 @@ def test_archives_round_trip(spark, tmp_path):
             assert got[i].payload == (None if i in want else payload)
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 400_000)  # 2,000 records of 200 bytes, 125 of 3,200, 7 of 57,142
+    sizes = [10] * 30 + [3_000] * 300 + [50_000] * 20 + [900_000] * 2
+    rows = [(i, None, f"{i:06}" + "x" * (n - 6), 0, "") for i, n in enumerate(sizes)]
+    path = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), path)
+    files = sorted(p.stat().st_size for p in (tmp_path / "archives").glob("part-*"))
+    assert len([n for n in files if n > 900_000]) == 2 and files[-3] < 500_000 and len(files) <= 11
+    assert {r.page_id: r.payload_bytes for r in read_archives(spark, path).collect()} == dict(enumerate(sizes))
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.net/x?y", "https://www.example.net/en/1#t", "http://example.net/de/", "http://a.example.com/de/3", "http://x.org/fr/",
             "http://a.net", "nothing", None, "http://notnet/", "http://example.com?u=/de/"]
@@ -53,6 +66,23 @@ def test_distrust_flows_against_links(spark):
     assert abs(got["farm"].distrust - 0.1275) < 1e-9 and abs(got["farm"].trust - 0.06375) < 1e-9
 
 
+def test_scores_equal_the_solved_equations(spark):
+    rng = np.random.default_rng(4)
+    n = 12
+    edges = {(int(a), int(b)) for a, b in rng.integers(0, n, (25, 2)) if a != b} | {(i, i + 1) for i in range(n - 1)}
+    links = np.zeros((n, n))
+    for a, b in edges:
+        links[a, b] = 1 / len([1 for x, _ in edges if x == a])
+    seeds = [("trust", "h0", 1.0), ("trust", "h5", 0.5), ("distrust", "h11", 1.0), ("distrust", "h5", 0.25)]
+    start = {k: np.array([sum(w for kind, h, w in seeds if (kind, h) == (k, f"h{i}")) for i in range(n)]) for k in ("trust", "distrust")}
+    want = {k: np.linalg.solve(np.eye(n) - DAMPING * m, (1 - DAMPING) * start[k]) for k, m in (("trust", links.T), ("distrust", links))}
+    got = propagate(spark.createDataFrame(seeds, "kind string, host string, score double"),
+                    spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in sorted(edges)], "from_host string, to_host string")).collect()
+    assert len(got) >= n
+    for r in got:
+        assert abs(r.score - want[r.kind][int(r.host[1:])]) < 6 * TOLERANCE
+
+
 def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     links = {f"farm{i}": ["bad"] for i in range(6)} | {"list": ["bad", "blog", "far"], "blog": [], "far": [], "bad": []}
     rows = [(i, f"http://{host}/", "".join(f'<a href="http://{x}/p">' for x in to), 0, "") for i, (host, to) in enumerate(links.items())]
