@@ -70,6 +70,21 @@ def collect_items_json(users: DataFrame, serialised: DataFrame,
             .select("user_id", F.coalesce(F.col("json"), F.lit("[]")).alias("json")))
 
 
+def require_fitting_values(serialised: DataFrame, limit: int) -> None:
+    """Raise an error that names users whose items cannot be one value of ``limit`` bytes.
+
+    Only sums are computed. Without this, the grouping itself would fail, and
+    not say for whom.
+    """
+    size = sum(F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in ("json", "context", "item_id"))
+    large = serialised.groupBy("user_id").agg(F.sum(size).alias("size")).filter(F.col("size") > limit)
+    named = large.orderBy(F.desc("size"), "user_id").limit(20).collect()
+    if named:
+        users = ", ".join(f"{r.user_id} ({r.size:,} bytes)" for r in named)
+        raise ValueError(f"items of these users exceed {limit:,} bytes and cannot be one value: {users}"
+                         + (f" and {large.count() - len(named)} more" if len(named) == 20 else ""))
+
+
 METADATA_TEMPLATE = "\n".join([
     "{",
     '  "id": %s,',

@@ -138,8 +138,8 @@ def pool_tags(spark, root, limit: int = 10) -> DataFrame:
 # JSON and assets ---------------------------------------------------------
 
 def items_json(spark, root) -> DataFrame:
-    """The items.json text of each selected user's bundle."""
-    return plan_for(spark, root).items_json
+    """The items.json text of each selected user's bundle; an error names users for whom it is too large."""
+    return plan_for(spark, root).materialise().items_json
 
 
 def metadata_json(spark, root) -> DataFrame:

@@ -189,15 +189,15 @@ def export_items(t, selected_ids: DataFrame) -> DataFrame:
 def pool_tags(t, limit: int = 10) -> DataFrame:
     """Tag names created in each pool, for up to ``limit`` pools.
 
-    Which pools is open: the tags are grouped by pool id, and the limit keeps
-    the first ``limit`` groups without sorting the whole table.
+    Which pools is open. They are picked by id first, so that only their tags
+    are gathered.
     """
+    tags = t["item_tag"].select("poolId", "normalizedName")
     pools = t["pool"].select(F.col("id").alias("poolId"))
-    return (t["item_tag"].select("poolId", "normalizedName")
-            .join(pools, "poolId", "left_semi")
+    chosen = tags.select("poolId").distinct().join(pools, "poolId", "left_semi").limit(limit)
+    return (tags.join(chosen, "poolId", "left_semi")
             .groupBy("poolId").agg(_names_list().alias("tags"))
-            .select(F.col("poolId").alias("id"), "tags")
-            .limit(limit))
+            .select(F.col("poolId").alias("id"), "tags"))
 
 
 # Checking SQL (DuckDB). Tag lists are sorted with NULLs last, as the jobs

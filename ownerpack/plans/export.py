@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ownerpack.config import (ASSET_URL_PREFIX, MAX_BUNDLE_BYTES, RECENT_CUTOFF,
                               SELECTION_THRESHOLD, ZIP_LEVEL)
-from ownerpack.functions.json import collect_items_json, item_json, metadata_json
+from ownerpack.functions.json import (collect_items_json, item_json, metadata_json,
+                                      require_fitting_values)
 from ownerpack.functions.links import item_search_text, links_in
 from ownerpack.operators import assets as A
 from ownerpack.operators.audit import (BAD_NAME, NAME_CLASH, REPEATED_ID, TOO_LARGE,
@@ -169,6 +170,9 @@ class ExportPlan:
 
     @property
     def items_json(self) -> DataFrame:
+        """Each user's items as one value. Once the items are stored, their sizes are checked first."""
+        if self._facts is not None:
+            require_fitting_values(self._facts, MAX_BUNDLE_BYTES)
         return collect_items_json(self.counts, self.facts)
 
     @property

@@ -13,6 +13,17 @@ appends each micro-batch's updated rows tagged with the batch id; a batch
 replayed after a failure writes the same rows again with the same id, and
 readers keep, per user, the row of the latest batch, so replays change
 nothing.
+
+Every so many batches, the latest row of each user goes into a snapshot, and
+later batches into a new folder. Readers take the newest snapshot and what came
+after it, so what they read depends on the number of users, not on how long the
+stream has run. The output folder holds::
+
+    changes/<b>/    rows of the batches from b on, up to the next snapshot
+    snapshots/<b>/  the latest row of each user before batch b
+    taken/          a table of the snapshots that are complete
+
+Older folders are no longer read and may be deleted.
 """
 
 from __future__ import annotations
@@ -28,6 +39,7 @@ from ownerpack.session import reliable_checkpoint
 LIFETIME_COLUMNS = ("pool_items", "challenge_items", "assessment_items", "live_items",
                     "video_items")
 RECENT_COLUMNS = ("pool_items", "challenge_items")
+BATCHES_PER_SNAPSHOT = 100
 
 
 def file_stream(spark: SparkSession, source: str, like: DataFrame,
@@ -84,17 +96,47 @@ def content_counts_stream(t, items: DataFrame, placements: DataFrame,
             .withColumn("num_items", F.col("pool_items") + F.col("challenge_items")))
 
 
-def _append_batch(out: str):
+def _latest_rows(spark: SparkSession, out: str, since: int) -> DataFrame:
+    """The latest row per user from the snapshot before batch ``since`` and the batches after it."""
+    stored = spark.read.parquet(f"{out}/changes/{since}", *([f"{out}/snapshots/{since}"] if since else []))
+    rest = [c for c in stored.columns if c != "id"]
+    return stored.groupBy("id").agg(F.max_by(F.struct(*rest), "batch_id").alias("v")).select("id", "v.*")
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> int:
+    return spark.read.schema("before_batch long").parquet(f"{out}/taken").agg(F.max("before_batch")).first()[0]
+
+
+def counts_sink(spark: SparkSession, out: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
+    """A ``foreachBatch`` function that keeps the output folder described above.
+
+    A snapshot counts only once it and the batch that follows it are written.
+    If the job stops before, the repeated batch writes equal rows again.
+    """
+    def take(before: int, mode: str) -> None:
+        spark.range(before, before + 1, 1, 1).toDF("before_batch").write.mode(mode).parquet(f"{out}/taken")
+
+    take(0, "ignore")
+    since = _newest_snapshot(spark, out)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("append").parquet(out)
+        nonlocal since
+        due = batch_id - since >= batches_per_snapshot
+        if due:
+            _latest_rows(spark, out, since).write.mode("append").parquet(f"{out}/snapshots/{batch_id}")
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(f"{out}/changes/{batch_id if due else since}"))
+        if due:
+            take(batch_id, "append")
+            since = batch_id
     return write
 
 
 def start_counts_stream(t, items: DataFrame, placements: DataFrame, out: str,
                         checkpoint: str, recent_only: bool = False,
                         cutoff=RECENT_CUTOFF, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None,
+                        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> StreamingQuery:
     """Start the counts stream into ``out``, with progress in ``checkpoint``.
 
     ``available_now`` processes what has landed and stops; otherwise the
@@ -103,7 +145,7 @@ def start_counts_stream(t, items: DataFrame, placements: DataFrame, out: str,
     agg = content_counts_stream(t, items, placements, recent_only, cutoff)
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_batch(out)))
+              .foreachBatch(counts_sink(t["item"].sparkSession, out, batches_per_snapshot)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -114,19 +156,19 @@ def start_counts_stream(t, items: DataFrame, placements: DataFrame, out: str,
 def current_counts(spark: SparkSession, out: str, recent_only: bool = False) -> DataFrame:
     """The latest counts per user from the stream's output."""
     cols = (RECENT_COLUMNS if recent_only else LIFETIME_COLUMNS) + ("num_items",)
-    latest = F.max_by(F.struct(*cols), "batch_id")
-    return (spark.read.parquet(out).groupBy("id").agg(latest.alias("v"))
-            .select("id", *[F.col("v")[c].alias(c) for c in cols]))
+    return _latest_rows(spark, out, _newest_snapshot(spark, out)).select("id", *cols)
 
 
 def run_counts_stream(spark: SparkSession, t, item_source: str,
                       challenge_item_source: str, out: str, checkpoint: str,
                       recent_only: bool = False, cutoff=RECENT_CUTOFF,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      batches_per_snapshot: int = BATCHES_PER_SNAPSHOT) -> DataFrame:
     """Process every file that has landed, then return the current counts."""
     items = file_stream(spark, item_source, t["item"], max_files_per_trigger)
     placements = file_stream(spark, challenge_item_source, t["challenge_item"],
                              max_files_per_trigger)
-    query = start_counts_stream(t, items, placements, out, checkpoint, recent_only, cutoff)
+    query = start_counts_stream(t, items, placements, out, checkpoint, recent_only, cutoff,
+                                batches_per_snapshot=batches_per_snapshot)
     query.awaitTermination()
     return current_counts(spark, out, recent_only)

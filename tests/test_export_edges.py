@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from edge_snapshot import USERS, edge_snapshot
 from ownerpack.config import ASSET_URL_PREFIX as H
+from ownerpack.functions.json import require_fitting_values
 from ownerpack.functions.links import file_name_of, links_in
+from ownerpack.operators.items import pool_tags
 from ownerpack.plans import export as X
 from ownerpack.plans import sinks
 
@@ -51,6 +53,20 @@ def test_items_of_ada(plan):
     ]
 
 
+def test_items_too_large_for_one_value_are_named(plan):
+    with pytest.raises(ValueError, match=r"exceed 600 bytes.*: u1 \([0-9,]+ bytes\)$"):
+        require_fitting_values(plan.facts, 600)
+    require_fitting_values(plan.facts, 1_000_000)
+
+
+def test_tags_of_some_pools(plan):
+    tags, pools = plan.t["item_tag"].collect(), {r.id for r in plan.t["pool"].collect()}
+    want = {p: sorted(repr(r.normalizedName) for r in tags if r.poolId == p) for p in pools & {r.poolId for r in tags}}
+    for limit in (1, 10):
+        got = {r.id: sorted(map(repr, r.tags)) for r in pool_tags(plan.t, limit).collect()}
+        assert len(got) == min(limit, len(want)) and got.items() <= want.items()
+
+
 def test_items_json(plan):
     docs = {r["user_id"]: r["json"] for r in plan.items_json.collect()}
     assert docs["u3"] == "[]"
