@@ -6,6 +6,7 @@ import pytest
 
 from conftest import snapshot_dir
 from ownerpack import jobs
+from ownerpack.functions.json import collect_items_json
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas",
                 "FlatMapGroupsInPandas", "FlatMapGroupsInArrow", "PythonUDF")
@@ -51,3 +52,13 @@ def test_results_do_not_depend_on_partitioning(spark, name):
 def test_bundle_jobs_join_the_items_once(spark, job):
     """The returned plan reads the stored per-item table, never the revisions again."""
     assert not any("item_revision" in name for name in job(spark, snapshot_dir("sf0.001")).inputFiles())
+
+
+def test_finished_item_lists_are_not_joined_again(spark):
+    """A user's items can be hundreds of MB as one value, so nothing may copy it after it is put together."""
+    users = spark.createDataFrame([("u1", "ada"), ("u2", "bo")], "id string, username string")
+    items = spark.createDataFrame([("u1", 0, "a", "2", '{"n":2}'), ("u1", 0, "a", "1", '{"n":1}')],
+                                  "user_id string, source_rank int, context string, item_id string, json string")
+    lists = collect_items_json(users, items, keep=("username",))
+    assert sorted(lists.collect()) == [("u1", "ada", '[{"n":1},{"n":2}]'), ("u2", "bo", "[]")]
+    assert "Join" not in _plan(lists)
