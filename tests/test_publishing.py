@@ -1,11 +1,13 @@
 """Bundles stay complete when attempts of one task overlap and stop anywhere."""
 
 import os
+import zipfile
+import zlib
 
 import pytest
 
 from ownerpack.config import TABLES
-from ownerpack.plans.sinks import Layout, _Committer
+from ownerpack.plans.sinks import STORED, WHOLE, Layout, _Committer, add_deflated, remove_staging, store_images, write_bundles, zip_entry
 from ownerpack.sources.snapshot import EXPORT_LAYOUT, table_path
 from ownerpack.storage import filesystem
 
@@ -88,3 +90,43 @@ def test_command_line_exports_a_database_dump_with_an_image_folder(spark, tmp_pa
     folders, zips = (sorted(os.listdir(tmp_path / "out" / x)) for x in ("unzipped", "zipped"))
     assert folders and zips == sorted(f"{x}.zip" for x in folders)
     assert any((tmp_path / "out/unzipped").glob("*/images/*"))
+
+
+def inodes(folder):
+    return {p.stat().st_ino for p in folder.rglob("*") if p.is_file()}
+
+
+def test_equal_images_and_unchanged_files_take_space_once(spark, tmp_path):
+    """Two users link the same image, and the export runs twice: one image a run, one copy of each archive."""
+    users = spark.createDataFrame([("u1", "ada"), ("u2", "bo")], "user_id string, username string")
+    images = spark.createDataFrame([("a-1.png", bytearray(b"image" * 99)), ("b-2.png", None)], "file_name string, content binary")
+    for run in ("1", "2"):
+        layout = Layout(str(tmp_path / "out"), run)
+        stored = store_images(images, layout)
+        linked = users.crossJoin(stored).selectExpr("user_id", "username", "concat('images/', file_name) path", f"{STORED} part", "cast(null as binary) content")
+        texts = users.selectExpr("user_id", "username", "'items.json' path", f"{WHOLE} part", "cast('[]' as binary) content")
+        sizes = {(r.username, r.path): r.n_bytes for r in write_bundles(linked.union(texts), layout).collect() if r.kind == "file"}
+        assert sizes == {(u, p): n for u in ("ada", "bo") for p, n in (("images/a-1.png", 495), ("images/b-2.png", 0), ("items.json", 2))}
+        remove_staging(layout)
+    for user in ("ada", "bo"):
+        tree = read(tmp_path / "out/unzipped" / user)
+        with zipfile.ZipFile(tmp_path / f"out/zipped/{user}.zip") as archive:
+            assert archive.testzip() is None and {n: archive.read(n) for n in archive.namelist()} == tree
+            assert {i.compress_type for i in archive.infolist()} == {zipfile.ZIP_DEFLATED}
+        assert tree == {"items.json": b"[]", "images/a-1.png": b"image" * 99, "images/b-2.png": b""}
+        assert read(tmp_path / "out-records/replaced/2/unzipped" / user) == tree
+    assert len(inodes(tmp_path / "out/unzipped")) == 2 + 2
+    assert inodes(tmp_path / "out-records/replaced") == inodes(tmp_path / "out")
+
+
+def test_deflated_files_are_appended_as_zipfile_writes_them(tmp_path):
+    data = b"some text " * 50
+    deflater = zlib.compressobj(9, zlib.DEFLATED, -15)
+    deflated = deflater.compress(data) + deflater.flush()
+    fs = filesystem(str(tmp_path))[0]
+    for opened in (lambda name: open(tmp_path / name, "wb"), lambda name: fs.open_output_stream(str(tmp_path / name))):
+        with opened("one") as f, zipfile.ZipFile(f, "w", zipfile.ZIP_DEFLATED, compresslevel=9) as archive, archive.open(zip_entry("a"), "w") as entry:
+            entry.write(data)
+        with opened("other") as f, zipfile.ZipFile(f, "w", zipfile.ZIP_DEFLATED, compresslevel=9) as archive:
+            add_deflated(archive, "a", deflated, len(data), zlib.crc32(data))
+        assert (tmp_path / "one").read_bytes() == (tmp_path / "other").read_bytes()
