@@ -9,6 +9,7 @@ import zipfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import snapshot_dir
 from ownerpack import jobs
@@ -16,6 +17,7 @@ from ownerpack.config import ASSET_NAME_PATTERN, ASSET_URL_PREFIX, TABLES
 from ownerpack.operators import items
 from ownerpack.plans import export as X
 from ownerpack.plans import question_bank, retirement, skipped
+from ownerpack.sources import archives
 from ownerpack.sources.snapshot import snapshot_catalog
 
 ROOT = snapshot_dir("sf0.01")
@@ -163,3 +165,24 @@ def test_skipped_users_get_safe_names_and_parts_within_the_limit(spark, tmp_path
     before = {p.name: p.read_bytes() for p in folder.iterdir()}
     assert sorted(skipped.export_skipped(spark, plan, str(tmp_path / "out"), limit).collect()) == sorted(rows)
     assert {p.name: p.read_bytes() for p in folder.iterdir()} == before
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    """Usernames are small rows, but each stands for an archive to read."""
+    (tmp_path / "zipped").mkdir()
+    for n in range(40):
+        with zipfile.ZipFile(tmp_path / f"zipped/u{n}.zip", "w") as archive:
+            archive.writestr("items.json", "[]")
+    files = archives.archived_files(archives.archive_names(spark, str(tmp_path)), str(tmp_path))
+    assert files.count() == 40 and files.select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_items_are_read_in_pieces(tmp_path, monkeypatch, size):
+    monkeypatch.setattr(archives, "_READ_BYTES", size)
+    items = [{"item_id": "1", "item_title": 'é "]} ,\\ 😀'}, {}, {"tags": ["a", None, "b" * 50]}]
+    for text in (json.dumps(items), json.dumps(items, ensure_ascii=False, indent=1), "[]"):
+        with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+            archive.writestr("items.json", text)
+        with zipfile.ZipFile(tmp_path / "a.zip") as archive:
+            assert list(archives._items(archive)) == json.loads(text)
