@@ -17,6 +17,7 @@ from ownerpack.config import ASSET_NAME_PATTERN, ASSET_URL_PREFIX, TABLES
 from ownerpack.operators import items
 from ownerpack.plans import export as X
 from ownerpack.plans import question_bank, retirement, skipped
+from ownerpack.session import spread
 from ownerpack.sources import archives
 from ownerpack.sources.snapshot import snapshot_catalog
 
@@ -177,6 +178,38 @@ def test_archives_are_read_by_many_tasks(spark, tmp_path):
     assert files.count() == 40 and files.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_rows_are_dealt_out_after_a_join_on_the_same_key(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        rows = spark.range(99).join(spark.range(9).hint("merge"), "id", "left_anti")
+        assert spread(rows, "id").select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_only_untested_archives_are_read_in_full_for_their_paths(spark, exported):
+    out, _, damaged = exported
+    names = archives.archive_names(spark, str(out))
+    plain = {(p.stem, n, False) for p in (out / "zipped").iterdir() for n in zipfile.ZipFile(p).namelist()}
+
+    def listed(test):
+        return {(r.username, r.path, r.error is not None) for r in archives.archived_paths(names, str(out), test).collect()}
+
+    assert listed(False) == plain
+    assert listed(True) == {r for r in plain if r[0] != damaged} | {(damaged, None, True)}
+
+
+def test_images_count_where_only_the_items_cannot_be_read(spark, tmp_path):
+    (tmp_path / "zipped").mkdir()
+    for name, text in (("ada", "[]"), ("bo", "no list")):
+        with zipfile.ZipFile(tmp_path / f"zipped/{name}.zip", "w") as archive:
+            archive.writestr("items.json", text)
+            archive.writestr(f"images/{name}-1.png", name)
+    question_bank.import_archives(spark, str(tmp_path), str(tmp_path / "bank"))
+    assert {p.name: p.read_text() for p in (tmp_path / "bank/images").iterdir()} == {"ada-1.png": "ada", "bo-1.png": "bo"}
+
+
 @pytest.mark.parametrize("size", [1, 7, 1000])
 def test_items_are_read_in_pieces(tmp_path, monkeypatch, size):
     monkeypatch.setattr(archives, "_READ_BYTES", size)
