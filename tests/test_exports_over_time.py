@@ -18,6 +18,7 @@ from ownerpack import jobs
 from ownerpack.config import ASSET_URL_PREFIX, TABLES
 from ownerpack.operators.assets import with_contents
 from ownerpack.plans import export as X
+from ownerpack.session import checkpoint_dir
 from ownerpack.plans import verify
 from ownerpack.sources import archives
 from ownerpack.streaming import refresh
@@ -157,6 +158,15 @@ def test_a_second_run_adds_a_record_and_no_file(spark, tmp_path):
     assert {r.path: Path(r.kept_as).read_bytes() for r in replaced} == once
 
 
+def test_an_export_leaves_no_copy_of_its_items(spark, tmp_path):
+    plan = jobs.plan_for(spark, ROOT)
+    stored = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(stored.glob("item-facts-*"))
+    X.export_bundles(spark, plan, str(tmp_path / "out"), write_zip=False)
+    assert set(stored.glob("item-facts-*")) == before
+    assert plan.facts.count() == plan.items.count() > 0
+
+
 def test_a_dump_exports_like_its_tables(spark, tmp_path, finished):
     dump = tmp_path / "dump"
     for table in TABLES[:-1]:

@@ -119,6 +119,22 @@ def test_equal_images_and_unchanged_files_take_space_once(spark, tmp_path):
     assert inodes(tmp_path / "out-records/replaced") == inodes(tmp_path / "out")
 
 
+@pytest.mark.parametrize("tree", [True, False])
+def test_images_are_stored_only_in_the_form_that_is_written(spark, tmp_path, tree):
+    layout = Layout(str(tmp_path / "out"), "1")
+    images = spark.createDataFrame([("a-1.png", bytearray(b"image" * 99))], "file_name string, content binary")
+    stored = store_images(images, layout, for_tree=tree, for_zip=not tree)
+    linked = stored.selectExpr("'u1' user_id", "'ada' username", "concat('images/', file_name) path", f"{STORED} part", "cast(null as binary) content")
+    rows = write_bundles(linked, layout, write_tree=tree, write_zip=not tree).collect()
+    assert len(list((tmp_path / "out-records/staging/1/images").iterdir())) == 1
+    if tree:
+        assert [(r.path, r.n_bytes) for r in rows] == [("images/a-1.png", 495)]
+        assert read(tmp_path / "out/unzipped/ada") == {"images/a-1.png": b"image" * 99}
+    else:
+        with zipfile.ZipFile(tmp_path / "out/zipped/ada.zip") as archive:
+            assert archive.read("images/a-1.png") == b"image" * 99
+
+
 def test_deflated_files_are_appended_as_zipfile_writes_them(tmp_path):
     data = b"some text " * 50
     deflater = zlib.compressobj(9, zlib.DEFLATED, -15)
