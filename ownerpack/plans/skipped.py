@@ -122,7 +122,7 @@ def export_skipped(spark: SparkSession, plan: ExportPlan, out: str, max_bundle_b
                     plan.metadata_json.join(parts.select("user_id", "part_no"), "user_id").select(part_id("part_no").alias("user_id"), "json"),
                     plan.assets, plan.asset_sizes, plan.prefix)
     layout = sinks.Layout(f"{out.rstrip('/')}-skipped", sinks.new_run_id())
-    (sinks.write_bundles(bundle_parts(bundles, layout), layout, write_tree=False, write_zip=True)
+    (sinks.write_bundles(bundle_parts(bundles, layout, write_tree=False), layout, write_tree=False, write_zip=True)
      .drop("archive").write.parquet(layout.table("written")))
     sinks.remove_staging(layout)
 
