@@ -16,7 +16,7 @@ from ownerpack.functions.links import file_name_of
 from ownerpack.operators import assets as A
 from ownerpack.operators.audit import REPEATED_ID
 from ownerpack.plans import sinks
-from ownerpack.plans.export import ExportPlan, bundle_parts, bundle_size_check, export_preflight
+from ownerpack.plans.export import ExportPlan, bundle_parts, bundle_size_check, export_preflight, store_linked_images
 from ownerpack.session import reliable_checkpoint, shared_scratch, ship_package
 
 # Characters of the old username that a new archive name starts with, at most.
@@ -122,7 +122,8 @@ def export_skipped(spark: SparkSession, plan: ExportPlan, out: str, max_bundle_b
                     plan.metadata_json.join(parts.select("user_id", "part_no"), "user_id").select(part_id("part_no").alias("user_id"), "json"),
                     plan.assets, plan.asset_sizes, plan.prefix)
     layout = sinks.Layout(f"{out.rstrip('/')}-skipped", sinks.new_run_id())
-    (sinks.write_bundles(bundle_parts(bundles, layout, write_tree=False), layout, write_tree=False, write_zip=True)
+    stored = store_linked_images(bundles, layout, write_tree=False)
+    (sinks.write_bundles(bundle_parts(bundles, stored), layout, write_tree=False, write_zip=True)
      .drop("archive").write.parquet(layout.table("written")))
     sinks.remove_staging(layout)
 

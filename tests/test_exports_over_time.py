@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 import zipfile
 from collections import Counter
 from pathlib import Path
@@ -167,6 +168,32 @@ def test_an_export_leaves_no_copy_of_its_items(spark, tmp_path):
     assert plan.facts.count() == plan.items.count() > 0
 
 
+def test_bundles_are_written_a_share_of_the_users_at_a_time(spark):
+    plan = jobs.plan_for(spark, ROOT).materialise()
+    slices = plan.slices()
+    users = [{r.user_id for r in part.users.collect()} for part in slices]
+    assert sum(map(len, users)) == len(set().union(*users)) == plan.users.count()
+    for part, own in zip(slices, users):
+        assert {r.user_id for r in part.facts.select("user_id").distinct().collect()} <= own
+    assert sum(part.facts.count() for part in slices) == plan.facts.count()
+    for part in slices:  # each reads only its own files
+        assert "slice" in re.search(r"PartitionFilters: \[(.*?)\]", part.facts._jdf.queryExecution().executedPlan().toString())[1]
+
+
+def test_an_export_leaves_no_shuffled_rows_on_disk(spark, tmp_path):
+    def shuffled():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in re.findall(r"shuffle_\d+_\d+_\d+\.data", found.mkString(" "))}
+
+    plan, setting = jobs.plan_for(spark, ROOT), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, set_before = shuffled(), spark.conf.get(setting, None)
+    X.export_bundles(spark, plan, str(tmp_path / "out"))
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffled() - before and spark.conf.get(setting, None) == set_before
+
+
 def test_a_dump_exports_like_its_tables(spark, tmp_path, finished):
     dump = tmp_path / "dump"
     for table in TABLES[:-1]:
