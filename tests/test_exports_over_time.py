@@ -36,6 +36,12 @@ def listed(spark, root: Path) -> set[str]:
     return {r.path for r in list_bundle_files(spark, str(root)).collect()}
 
 
+@pytest.fixture
+def stored_items(spark):
+    """Lists the per-item tables that jobs have stored for themselves."""
+    return lambda: set(Path(checkpoint_dir(spark).removeprefix("file:")).glob("item-facts-*"))
+
+
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
     """An export of the whole snapshot: its root and its result."""
@@ -43,11 +49,12 @@ def finished(spark, tmp_path_factory):
     return out, X.export_bundles(spark, jobs.plan_for(spark, ROOT), str(out))
 
 
-def test_a_fresh_export_is_the_same_everywhere(spark, finished):
+def test_a_fresh_export_is_the_same_everywhere(spark, finished, stored_items):
     out, result = finished
-    before = files(out)
+    before, kept = files(out), stored_items()
     rows = jobs.export_verify(spark, ROOT, str(out)).collect()
     assert {r.status for r in rows} == {"same"}
+    assert stored_items() == kept
     assert len(rows) == sum(len(zipfile.ZipFile(p).namelist()) for p in (out / "zipped").iterdir())
     assert files(out) == before
 
