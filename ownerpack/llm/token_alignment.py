@@ -1,16 +1,15 @@
 """Align the tokens of a text under two vocabularies.
 
-Both vocabularies cut the same bytes. Where tokens of both end and the next ones
-both begin with a blank, the text is cut into windows: mostly single words, which
-recur all the time. Each task aligns a window once and looks it up by its token
-ids from then on. Inside a window, every end that both sides share closes a group.
+Both vocabularies cut the same bytes, and every end that both sides share closes a
+group. A batch of texts is aligned by array operations over all of its tokens, so the
+work a token takes depends neither on how often its word recurs nor on the text's length.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,10 @@ from pyspark.sql import functions as F
 
 from ownerpack.llm.bpe import WORDS, byte_letters, default_vocabulary
 from ownerpack.llm.shared import join_counted, python_tasks, stored
-from ownerpack.llm.texthash import chunks, mix, range_hash, value_sums
+from ownerpack.llm.texthash import chunks
 
 # Bits of a token id in a link; the others number the texts of a batch.
 ID_BITS = 20
-# A task forgets the windows it has aligned when it holds this many.
-_MAX_SEEN = 300_000
 
 
 def default_pieces() -> str:
@@ -33,28 +30,30 @@ def default_pieces() -> str:
 
 @dataclass
 class Side:
-    """The tokens of some texts under one vocabulary: ids, and where each ends in the joined texts."""
+    """The tokens of some texts under one vocabulary: how many each text has, their ids, and where each ends in the joined texts."""
 
+    count: np.ndarray
     ids: np.ndarray
     ends: np.ndarray
-    blank: np.ndarray
-    sums: np.ndarray = field(init=False)
-
-    def __post_init__(self):
-        self.sums = value_sums(mix(self.ids.astype(np.uint64) + np.uint64(1)))
 
 
 class Vocabulary:
     """How to encode texts, and the bytes of every token."""
 
     def __init__(self, tokens: list[bytes], encode):
-        self.tokens, self.encode = tokens, encode
+        self.tokens, self.encode = pa.array(tokens, pa.large_binary()), encode
         self.size = np.array([len(t) for t in tokens])
-        self.blank = np.array([t[:1] == b" " for t in tokens])
 
     def side(self, ids: list[list[int]]) -> Side:
         flat = np.concatenate([np.zeros(0, np.int64), *[np.array(x, np.int64) for x in ids]])
-        return Side(flat, np.cumsum(self.size[flat]), self.blank[flat])
+        return Side(np.array([len(x) for x in ids], np.int64), flat, np.cumsum(self.size[flat]))
+
+    def keeps(self, side: Side, texts: list[bytes]) -> list[bool]:
+        """For each text, whether its tokens hold just its bytes."""
+        joined = self.tokens.take(pa.array(side.ids)).buffers()[2]
+        joined = joined.to_pybytes() if joined else b""
+        ends = np.concatenate(([0], side.ends))[np.cumsum(side.count)].tolist()
+        return [joined[i:j] == text for i, j, text in zip([0, *ends], ends, texts)]
 
 
 def byte_vocabulary(definition: str) -> Vocabulary:
@@ -79,64 +78,48 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(tokens, lambda texts: pieces.encode(texts, num_threads=1))
 
 
-class Aligner(dict):
-    """Both vocabularies; as a dict it holds the groups of windows seen, as text, by their token ids."""
+class Aligner:
+    """Both vocabularies, and how their ids are written in groups."""
 
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = byte_vocabulary(definition), piece_vocabulary(model)
+        # An id with what stands before it: A's inside a group, first in one, first in a text; B's inside a group, first in one.
+        self.written = pa.array([before + str(i) for v, marks in ((self.a, (",", ";", "")), (self.b, (",", "|"))) for before in marks for i in range(len(v.size))])
 
-    def __missing__(self, key: tuple[bytes, bytes]) -> str:
-        if len(self) >= _MAX_SEEN:
-            self.clear()
-        a, b = (np.frombuffer(ids, np.int64).tolist() for ids in key)
-        groups, i, j, rest = [], 0, 0, 0
-        while i < len(a):
-            first, other = i, j
-            while True:  # take from the side that is behind, until both end together
-                if rest <= 0:
-                    rest += int(self.a.size[a[i]])
-                    i += 1
-                else:
-                    rest -= int(self.b.size[b[j]])
-                    j += 1
-                if not rest:
-                    break
-            groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[other:j])))
-        found = self[key] = ";".join(groups)
-        return found
-
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
         """For each text its numbers of tokens and groups, and the groups as text; then all links as (text, a, b) in one integer."""
-        a, b = self.a.encode([t or "" for t in texts]), self.b.encode([t or "" for t in texts])
-        for i, text in enumerate(texts):
-            whole = b" " + (text or "").encode()
-            if not text or any(b"".join(map(v.tokens.__getitem__, ids[i])) != whole for v, ids in ((self.a, a), (self.b, b))):
-                a[i], b[i] = [], []
-        n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
-        a, b = self.a.side(a), self.b.side(b)
-        text_ends = np.concatenate(([0], a.ends))[np.cumsum(n_a)]
-        size = int(text_ends.max(initial=0)) + 1
-        ends, blanks = np.zeros((2, size), bool), np.zeros(size, np.int8)
+        ids = [v.encode([t or "" for t in texts]) for v in (self.a, self.b)]
+        a, b = self.a.side(ids[0]), self.b.side(ids[1])
+        whole = [b" " + (t or "").encode() for t in texts]
+        kept = [bool(t) and x and y for t, x, y in zip(texts, self.a.keeps(a, whole), self.b.keeps(b, whole))]
+        if not all(kept):
+            a, b = (v.side([x if keep else [] for x, keep in zip(side, kept)]) for v, side in zip((self.a, self.b), ids))
+        text_ends = np.concatenate(([0], a.ends))[np.cumsum(a.count)]
+        ends = np.zeros((2, int(text_ends.max(initial=0)) + 1), bool)
         for i, side in enumerate((a, b)):
             ends[i, side.ends] = True
-            blanks[np.concatenate(([0], side.ends))[:-1][side.blank]] += 1
         ended_a, ended_b = np.cumsum(ends, axis=1)  # tokens that end up to each byte
         shared = ends[0] & ends[1]
-        anchor = shared & (blanks == 2)
-        anchor[text_ends[text_ends > 0]] = True
-        anchor = np.flatnonzero(anchor)
-        windows = [np.concatenate(([0], ended_a[anchor])), np.concatenate(([0], ended_b[anchor]))]
-        name = range_hash(a.sums, windows[0][:-1], windows[0][1:]) ^ mix(range_hash(b.sums, windows[1][:-1], windows[1][1:]))
-        _, at, window = np.unique(name, return_index=True, return_inverse=True)
-        found = np.array([self[a.ids[i:j].tobytes(), b.ids[k:m].tobytes()] for i, j, k, m in zip(
-            *(w[at + n].tolist() for w in windows for n in (0, 1)))], object)
-        last = np.searchsorted(anchor, text_ends, "right").tolist()
-        groups = [";".join(found[window[i:j]].tolist()) if j > i else "" for i, j in zip([0, *last], last)]
+        ended = np.cumsum(shared)
         # Tokens of both sides overlap in the bytes between neighbouring ends of either side, and nowhere else.
         link = np.flatnonzero(ends[0] | ends[1])
         text = np.searchsorted(text_ends, link)
         links = text << 2 * ID_BITS | a.ids[ended_a[link - 1]] << ID_BITS | b.ids[ended_b[link - 1]]
-        return n_a, n_b, np.diff(np.cumsum(shared)[text_ends], prepend=0), groups, links
+        return a.count, b.count, np.diff(ended[text_ends], prepend=0), self.groups(a, b, np.flatnonzero(shared), ended), links
+
+    def groups(self, a: Side, b: Side, shared: np.ndarray, ended: np.ndarray) -> pa.Array:
+        """The groups of each text as text; they end at the bytes ``shared``, of which ``ended`` are up to each byte."""
+        before_a, before_b = (np.concatenate(([0], np.searchsorted(side.ends, shared, "right"))) for side in (a, b))
+        group_a, group_b = ended[a.ends - 1], ended[b.ends - 1]
+        mark, first_b = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
+        mark[before_a[:-1]], first_b[before_b[:-1]] = 1, 1
+        mark[(np.cumsum(a.count) - a.count)[a.count > 0]] = 2
+        order = np.zeros(len(a.ids) + len(b.ids), np.int64)
+        order[np.arange(len(a.ids)) + before_b[group_a]] = a.ids + mark * len(self.a.size)
+        order[np.arange(len(b.ids)) + before_a[group_b + 1]] = b.ids + 3 * len(self.a.size) + first_b * len(self.b.size)
+        _, offsets, data = self.written.take(pa.array(order)).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[np.concatenate(([0], np.cumsum(a.count + b.count)))]
+        return pa.StringArray.from_buffers(len(a.count), pa.py_buffer(offsets), data)
 
 
 _loaded: dict[int, Aligner] = {}
@@ -168,9 +151,8 @@ def align(docs: DataFrame, vocabulary: str | None = None, pieces: str | None = N
             offsets = np.searchsorted(links, np.arange(part.num_rows + 1) << 2 * ID_BITS).astype(np.int32)
             links = pa.StructArray.from_arrays([pa.array(links & (1 << 2 * ID_BITS) - 1), pa.array(times)], ["pair", "n"])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups)), pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, links)],
+                [part.column("doc_id"), *map(pa.array, (n_a, n_b, n_groups)), groups, pa.ListArray.from_arrays(offsets, links)],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
-        aligner.clear()
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<pair:long,n:long>>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -73,6 +74,23 @@ def test_alignment_equals_plain_version(spark):
         assert score.n_best == sum(counts[x] == best[x[1]] for x in links)
 
 
+def test_alignment_takes_no_step_for_each_new_word():
+    with open(token_alignment.default_vocabulary(), encoding="utf-8") as f, open(token_alignment.default_pieces(), "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+
+    def calls(n_words):
+        seen, texts = [], [" ".join(f"w{i * 7919}" for i in range(n_words))]
+        sys.setprofile(lambda _frame, event, _arg: seen.append(event) if event == "call" else None)
+        try:
+            aligner.align(texts)
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(10)
+    assert calls(5000) <= calls(50) + 20
+
+
 def plain_runs(words):
     """Every maximal run, by trying all periods at all places."""
     n, found = len(words), set()
