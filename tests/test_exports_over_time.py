@@ -175,6 +175,19 @@ def test_an_export_leaves_no_copy_of_its_items(spark, tmp_path):
     assert plan.facts.count() == plan.items.count() > 0
 
 
+def test_stored_items_go_as_bundles_are_written(spark, tmp_path, stored_items, monkeypatch):
+    before, left, write = stored_items(), [], X.sinks.write_bundles
+
+    def watched(*args, **kwargs):
+        left.append(sum(p.stat().st_size for table in stored_items() - before for p in table.rglob("*.parquet")))
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(X.sinks, "write_bundles", watched)
+    X.export_bundles(spark, jobs.plan_for(spark, ROOT), str(tmp_path / "out"))
+    assert len(left) == X.SLICES and left == sorted(set(left), reverse=True)
+    assert 0 < left[-1] < left[0] / 2
+
+
 def test_bundles_are_written_a_share_of_the_users_at_a_time(spark):
     plan = jobs.plan_for(spark, ROOT).materialise()
     slices = plan.slices()
